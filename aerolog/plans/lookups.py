@@ -112,3 +112,57 @@ def station_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct station ids of the weather readings (valid keys only)."""
     return L.station_list(with_valid_keys(raw(spark, WEATHER, data_dir, with_order=False)))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain-SQL statements of the lookups with their default parameters (DuckDB
+# dialect), used by the tests as an independent check.
+
+STATION_LIST_SQL = """
+SELECT DISTINCT location_id FROM weather_data
+WHERE timestamp IS NOT NULL AND location_id IS NOT NULL AND length(location_id) <= 50
+ORDER BY location_id
+"""
+
+WEATHER_RECENT_DAILY_STATS_SQL = """
+SELECT * FROM aggregated_weather
+WHERE period_type = 'daily' AND bucket >= TIMESTAMPTZ '2024-03-18 06:00:00+00'
+ORDER BY bucket DESC, location_id
+"""
+
+HUB_RECENT_HOURLY_AIR_STATS_SQL = """
+SELECT * FROM aggregated_air_quality
+WHERE period_type = 'hourly' AND location_id = 'HUB-000-REF' AND bucket >= TIMESTAMPTZ '2024-03-18 06:00:00+00'
+ORDER BY bucket DESC, location_id
+"""
+
+WEATHER_TREND_ROWS_SQL = """
+SELECT bucket AS date, location_id, avg_temperature, min_temperature, max_temperature
+FROM aggregated_weather
+WHERE period_type = 'daily' AND bucket >= TIMESTAMPTZ '2024-03-18 06:00:00+00'
+ORDER BY date, location_id
+"""
+
+# 365 days is held to 90: the cutoff is 2024-03-25 06:00 minus 90 days.
+AIR_TREND_ROWS_SQL = """
+SELECT bucket AS date, location_id, avg_aqi, max_aqi, avg_pm25, avg_pm10
+FROM aggregated_air_quality
+WHERE period_type = 'daily' AND bucket >= TIMESTAMPTZ '2023-12-26 06:00:00+00'
+ORDER BY date, location_id
+"""
+
+# Distinct valid keys count once each, whichever copy is first.
+HUB_WEEK_WEATHER_PAGES_SQL = """
+SELECT 1 AS page, 100 AS per_page, count(*)::BIGINT AS total, CAST(ceil(count(*) / 100.0) AS INTEGER) AS pages
+FROM (SELECT DISTINCT timestamp, location_id FROM weather_data
+      WHERE location_id = 'HUB-000-REF' AND length(location_id) <= 50
+        AND timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timestamp <= TIMESTAMPTZ '2024-03-08 00:00:00+00')
+"""
+
+HUB_WEEK_AIR_PAGES_SQL = """
+SELECT 1 AS page, 100 AS per_page, count(*)::BIGINT AS total, CAST(ceil(count(*) / 100.0) AS INTEGER) AS pages
+FROM (SELECT DISTINCT timestamp, location_id FROM air_quality_data
+      WHERE location_id = 'HUB-000-REF' AND length(location_id) <= 50
+        AND timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timestamp <= TIMESTAMPTZ '2024-03-08 00:00:00+00')
+"""

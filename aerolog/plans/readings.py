@@ -161,3 +161,51 @@ def retain_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retain_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return retain_readings(spark, AIR, data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain-SQL statements of the row-preserving jobs (DuckDB dialect), used by
+# the tests as an independent check.
+
+VALIDATED_WEATHER_READINGS_SQL = """
+SELECT timestamp, location_id,
+  CASE WHEN temperature BETWEEN -90 AND 60 THEN temperature END AS temperature,
+  CASE WHEN humidity BETWEEN 0 AND 100 THEN humidity END AS humidity,
+  CASE WHEN pressure BETWEEN 870 AND 1085 THEN pressure END AS pressure,
+  CASE WHEN wind_speed BETWEEN 0 AND 120 THEN wind_speed END AS wind_speed
+FROM weather_data
+"""
+
+VALIDATED_AIR_READINGS_SQL = """
+SELECT timestamp, location_id,
+  CASE WHEN aqi BETWEEN 0 AND 500 THEN aqi END AS aqi,
+  aqi_category, dominant_pollutant,
+  CASE WHEN pm25 BETWEEN 0 AND 1000 THEN pm25 END AS pm25,
+  CASE WHEN pm10 BETWEEN 0 AND 1000 THEN pm10 END AS pm10,
+  CASE WHEN o3 BETWEEN 0 AND 600 THEN o3 END AS o3,
+  CASE WHEN no2 BETWEEN 0 AND 2000 THEN no2 END AS no2,
+  CASE WHEN so2 BETWEEN 0 AND 1000 THEN so2 END AS so2,
+  CASE WHEN co BETWEEN 0 AND 50 THEN co END AS co,
+  source
+FROM air_quality_data
+"""
+
+WEATHER_RANGE_SQL = """
+SELECT * FROM weather_data
+WHERE timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2024-03-08 00:00:00+00'
+"""
+
+AIR_RANGE_SQL = """
+SELECT * FROM air_quality_data
+WHERE timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2024-03-08 00:00:00+00'
+"""
+
+# A UTC day on or after 2023-04-01 is the same as an instant on or after its midnight.
+RETAINED_WEATHER_SQL = """
+SELECT * FROM weather_data WHERE timestamp IS NULL OR timestamp >= TIMESTAMPTZ '2023-04-01 00:00:00+00'
+"""
+
+RETAINED_AIR_SQL = """
+SELECT * FROM air_quality_data WHERE timestamp IS NULL OR timestamp >= TIMESTAMPTZ '2023-04-01 00:00:00+00'
+"""

@@ -353,3 +353,16 @@ def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("record_count").cast(T.LongType()))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# The verification census in plain SQL (DuckDB dialect), used by the tests.
+TABLE_CENSUS_SQL = """
+SELECT 'weather_data' AS table_name, count(*)::BIGINT AS record_count FROM weather_data
+UNION ALL SELECT 'air_quality_data', count(*) FROM air_quality_data
+UNION ALL SELECT 'aggregated_weather_hourly', count(*) FILTER (WHERE period_type = 'hourly') FROM aggregated_weather
+UNION ALL SELECT 'aggregated_weather_daily', count(*) FILTER (WHERE period_type = 'daily') FROM aggregated_weather
+UNION ALL SELECT 'aggregated_air_quality_hourly', count(*) FILTER (WHERE period_type = 'hourly') FROM aggregated_air_quality
+UNION ALL SELECT 'aggregated_air_quality_daily', count(*) FILTER (WHERE period_type = 'daily') FROM aggregated_air_quality
+"""
