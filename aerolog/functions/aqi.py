@@ -165,7 +165,8 @@ def two_pollutant_score(df: DataFrame, pm25: str = "pm25", o3: str = "o3") -> Da
     o = _piece(_exact(o3), TWO_POLLUTANT_PIECES["o3"])
     tmp = df.withColumns({"_p": p, "_o": o})
     best = F.greatest(F.col("_p"), F.col("_o"))
-    aqi = F.least(F.greatest(best, F.lit(0)), F.lit(500)).cast(T.IntegerType())
+    # greatest/least skip nulls, so a missing score is kept null explicitly.
+    aqi = F.when(best.isNotNull(), F.least(F.greatest(best, F.lit(0)), F.lit(500))).cast(T.IntegerType())
     dom = (
         F.when(F.col("_p").isNull() & F.col("_o").isNull(), F.lit(None).cast(T.StringType()))
         .when(F.col("_o").isNull() | (F.col("_p") >= F.col("_o")), F.lit("pm25"))
