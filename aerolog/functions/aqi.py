@@ -75,14 +75,15 @@ def sub_index(pollutant: str, column: str | Column | None = None) -> Column:
     """Integer sub-index of one pollutant by linear interpolation in its band.
 
     ``(ih - il) / (ch - cl) * (c - cl) + il`` in doubles, rounded half to
-    even.  A value in a gap between bands, below 0, above the top band or NaN
+    even (``rint``, exact on the binary value).  A value in a gap between bands, below 0, above the top band or NaN
     gives -1; null gives null.
     """
     c = F.col(column or pollutant) if not isinstance(column, Column) else column
     expr = None
     for (cl, ch), (il, ih) in zip(BREAKPOINTS[pollutant], INDEX_BANDS):
         slope = (ih - il) / (ch - cl)
-        value = F.bround(F.lit(slope) * (c - F.lit(cl)) + F.lit(float(il)), 0).cast(T.IntegerType())
+        # rint rounds the double half to even without going through BigDecimal.
+        value = F.rint(F.lit(slope) * (c - F.lit(cl)) + F.lit(float(il))).cast(T.IntegerType())
         cond = c.between(F.lit(cl), F.lit(ch))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return F.when(c.isNull(), F.lit(None).cast(T.IntegerType())).otherwise(expr.otherwise(F.lit(-1)))
