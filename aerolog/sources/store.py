@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolog.operators.keys import ORDER, dedup_first
+from aerolog.operators.keys import ORDER, dedup_first, valid_key
 from aerolog.sources.readers import as_timestamp
-from aerolog.sources.writers import path_exists, stage, with_day
+from aerolog.sources.writers import path_exists, prune_to, stage, touched_partitions, with_day
 from aerolog.specs import KEY, STATION, TIME, DatasetSpec
 
 DAY = "day"
@@ -89,14 +89,16 @@ def load_readings(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store:
     """Load landed readings into the store; returns the rejected rows.
 
     Accepted rows are stored exactly as read.  Only keys not stored yet are
-    inserted; the stored rows are read for the batch's days only.
+    inserted; the stored keys are read for the batch's day partitions only.
     """
     accepted, rejected = conform(df, spec)
     fresh = with_day(accepted.drop(*ORDER), TIME)
     if path_exists(spark, store):
         stored = spark.read.schema(store_schema(spec)).parquet(store)
-        days = fresh.select(DAY).distinct()
-        stored_keys = stored.join(days, [DAY], "left_semi").select(*KEY)
+        # The batch's days come from a light scan of its timestamps; they
+        # prune the store to those day partitions before the anti-join.
+        days = touched_partitions(df.where(valid_key()).select(F.to_date(F.col(TIME)).alias(DAY)), [DAY])
+        stored_keys = prune_to(stored, [DAY], days).select(*KEY)
         fresh = fresh.join(stored_keys, list(KEY), "left_anti")
     _clustered(fresh.select(*spec.columns, DAY)).write.mode("append").partitionBy(DAY).parquet(store)
     return rejected.select(*spec.columns, "reasons")

@@ -58,6 +58,30 @@ def replace_partitions(spark: SparkSession, merged: DataFrame, target: str, part
     )
 
 
+def touched_partitions(df: DataFrame, columns) -> list[tuple]:
+    """Distinct partition values present in ``df``.
+
+    The list is as long as the number of partitions one batch touches (days,
+    periods), never the number of rows, so it is safe to bring to the driver;
+    it turns into a static partition filter, which Spark applies when listing
+    files, so untouched partitions are never opened.
+    """
+    return [tuple(r) for r in df.select(*columns).distinct().collect()]
+
+
+def prune_to(stored: DataFrame, columns, values) -> DataFrame:
+    """``stored`` restricted to the listed partition values (a superset filter per column)."""
+    if not values:
+        return stored.limit(0)
+    cond = None
+    for i, c in enumerate(columns):
+        p = F.col(c).isin(sorted({v[i] for v in values if v[i] is not None}))
+        if any(v[i] is None for v in values):
+            p = p | F.col(c).isNull()
+        cond = p if cond is None else cond & p
+    return stored.where(cond)
+
+
 def upsert_by_key(
     spark: SparkSession,
     new: DataFrame,
@@ -69,8 +93,9 @@ def upsert_by_key(
     """Replace stored rows by key with ``new`` rows; other stored rows stay.
 
     ``new`` should already be staged (cheap to read twice).  Only partitions
-    holding new rows are read and rewritten; the stored table is read through
-    a partition semi-join so untouched partitions are pruned.
+    holding new rows are read and rewritten: the stored table is read with a
+    static filter on the touched partition values (pruned at file listing),
+    then semi-joined on the exact partition tuples.
     """
     keys = list(keys)
     partition_by = list(partition_by)
@@ -79,7 +104,8 @@ def upsert_by_key(
         return
     stored = spark.read.schema(schema).parquet(target)
     touched = new.select(*partition_by).distinct()
-    stored_touched = stored.join(touched, partition_by, "left_semi")
+    pruned = prune_to(stored, partition_by, touched_partitions(new, partition_by))
+    stored_touched = pruned.join(touched, partition_by, "left_semi")
     kept = stored_touched.join(new.select(*keys), keys, "left_anti")
     merged = kept.unionByName(new.select(*stored.columns))
     staged = stage(merged, spark, "upsert-merge", schema)

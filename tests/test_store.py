@@ -63,3 +63,29 @@ def test_retain_drops_days_before_a_year_and_keeps_null_times(spark, scratch):
     kept = retain(raw(spark, WEATHER, folder, with_order=False), "2024-04-01T00:00:00")
     assert kept.count() == len(ROWS) - 1 + 1
     assert kept.where(F.col("timestamp").isNull()).count() == 2
+
+
+def test_loading_in_batches_equals_one_load(spark, scratch):
+    whole, first, second = (os.path.join(scratch, x) for x in ("whole", "first", "second"))
+    weather_rows(whole, ROWS)
+    weather_rows(first, ROWS[:3])
+    weather_rows(second, ROWS[3:])
+    one, two = os.path.join(scratch, "one"), os.path.join(scratch, "two")
+    load_readings(spark, raw(spark, WEATHER, whole), WEATHER, one)
+    load_readings(spark, raw(spark, WEATHER, first), WEATHER, two)
+    load_readings(spark, raw(spark, WEATHER, second), WEATHER, two)
+    assert_same_rows(read_store(spark, WEATHER, two).collect(), read_store(spark, WEATHER, one).collect())
+
+
+def test_upsert_reads_only_touched_partitions(spark, scratch):
+    from aerolog.sources.writers import prune_to
+
+    store = os.path.join(scratch, "s")
+    df = spark.createDataFrame([(t("2024-03-01 00:00"), "a"), (t("2024-03-05 00:00"), "b")], "timestamp timestamp, location_id string")
+    df.withColumn("day", F.to_date("timestamp")).write.partitionBy("day").parquet(store)
+    import datetime as dt
+
+    pruned = prune_to(spark.read.parquet(store), ["day"], [(dt.date(2024, 3, 5),)])
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2024-03-05" in plan
+    assert [r["location_id"] for r in pruned.collect()] == ["b"]
