@@ -1,10 +1,11 @@
 """Exports of filtered history: CSV with labelled columns and JSON lines.
 
-Both exports sort in parallel (range-partitioned sort, newest first).  The
-CSV export writes one file, because a download is one file: the sorted
-partitions are streamed in order into a single writer task, which holds one
-row at a time, so memory stays flat however many rows match.  JSON lines are
-written as ordered part files by every task in parallel.
+Both exports sort in parallel (range-partitioned sort, newest first).  A CSV
+download is one file: the sorted partitions are streamed in order into a
+single writer task, which holds one row at a time, so memory stays flat
+however many rows match.  For bulk exports ``single_file=False`` writes the
+sorted ranges as ordered part files from every task in parallel, as the JSON
+lines export always does.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col(TIME).desc(), F.col(STATION).asc())
 
 
-def csv_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The export's text cells, named by their CSV headers, newest first."""
+def _csv_cells(df: DataFrame, spec: DatasetSpec) -> list:
     cells = []
     for source, header in spec.csv_columns:
         c = F.col(source)
@@ -34,20 +34,46 @@ def csv_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
         else:
             text = c
         cells.append(text.alias(header))
-    return _newest_first(df).select(*cells)
+    return cells
 
 
-def export_csv(df: DataFrame, spec: DatasetSpec, path: str) -> str:
-    """Write every row of ``df`` as one CSV file with a header; returns the folder.
+def csv_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The export's text cells, the header row first, then the rows newest first.
+
+    The header travels as the first data row (sort key 0), so it lands at the
+    head of the first output file whether the rows are written as one file or
+    as ordered part files.
+    """
+    headers = [h for _, h in spec.csv_columns]
+    rows = df.select(
+        F.lit(1).alias("_part"), F.col(TIME).alias("_t"), F.col(STATION).alias("_s"), *_csv_cells(df, spec)
+    )
+    head = rows.sparkSession.range(1).select(
+        F.lit(0).alias("_part"),
+        F.lit(None).cast(T.TimestampType()).alias("_t"),
+        F.lit(None).cast(T.StringType()).alias("_s"),
+        *[F.lit(h).alias(h) for h in headers],
+    )
+    ordered = head.unionByName(rows).orderBy(F.col("_part"), F.col("_t").desc(), F.col("_s").asc())
+    # Headers such as "PM2.5" hold dots, so they are quoted as column names.
+    return ordered.select(*[F.col(f"`{h}`") for h in headers])
+
+
+def export_csv(df: DataFrame, spec: DatasetSpec, path: str, single_file: bool = True) -> str:
+    """Write every row of ``df`` as CSV with one header line; returns the folder.
 
     Null is an empty field; a field holding a comma, quote or line break is
-    quoted, with quotes doubled.
+    quoted, with quotes doubled.  With ``single_file`` (a download) the
+    range-sorted partitions stream in order into one writer task; otherwise
+    every task writes its sorted range as its own part file, and the parts in
+    name order form the file (the header heads the first part).
     """
+    frame = csv_frame(df, spec)
+    if single_file:
+        frame = frame.coalesce(1)
     (
-        csv_frame(df, spec)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", "true")
+        frame.write.mode("errorifexists")
+        .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
@@ -59,17 +85,22 @@ def export_csv(df: DataFrame, spec: DatasetSpec, path: str) -> str:
 
 
 def read_csv_export(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFrame:
-    """Read an export back as strings, columns named in header order."""
+    """Read an export back as strings, columns named in header order, header line dropped."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in spec.csv_names])
-    return (
+    rows = (
         spark.read.schema(schema)
-        .option("header", "true")
+        .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
         .option("nullValue", "")
         .csv(path)
     )
+    is_header = None
+    for name, (_, header) in zip(spec.csv_names, spec.csv_columns):
+        c = F.col(name) == F.lit(header)
+        is_header = c if is_header is None else is_header & c
+    return rows.where(~F.coalesce(is_header, F.lit(False)))
 
 
 def _json_value(c: Column, dtype: T.DataType) -> Column:

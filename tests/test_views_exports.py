@@ -84,3 +84,30 @@ def test_export_job_filters_history(spark, sf001):
     back = scoring.export_weather_csv(spark, sf001)
     assert back.count() > 0
     assert back.where(F.col("location") != "HUB-000-REF").count() == 0
+
+
+def test_parallel_csv_parts_form_the_same_file(spark, scratch):
+    rows = [(t(f"2024-03-{d:02d} {h:02d}:00"), f"st-{h % 3}", float(h), 1.0, 1000.0, 2.5) for d in range(1, 20) for h in range(24)]
+    folder = os.path.join(scratch, "d")
+    weather_rows(folder, rows)
+    df = spark.read.schema(WEATHER.schema).parquet(os.path.join(folder, "weather_data.parquet")).repartition(7)
+    one = export_csv(df, WEATHER, os.path.join(scratch, "one"))
+    # Keep the small sorted ranges apart so the parallel form writes several parts.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = export_csv(df, WEATHER, os.path.join(scratch, "many"), single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def text(path):
+        parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+        return "".join(open(os.path.join(path, f)).read() for f in parts), len(parts)
+
+    one_text, one_parts = text(one)
+    many_text, many_parts = text(many)
+    assert one_parts == 1 and many_parts > 1
+    assert one_text == many_text
+    lines = one_text.splitlines()
+    assert lines[0] == "Timestamp,Location,Temperature (C),Humidity (%),Pressure (hPa),Wind Speed (m/s)"
+    assert len(lines) == len(rows) + 1
+    assert read_csv_export(spark, WEATHER, many).count() == len(rows)
