@@ -27,7 +27,16 @@ from aerolog.operators.rollups import hourly_partials, rollup, rollup_both, roll
 from aerolog.plans.common import raw, stored_rollups
 from aerolog.session import new_work_path, use_utc
 from aerolog.sources.readers import as_timestamp, read_table, table_path
-from aerolog.sources.writers import append, stage, upsert_by_key, with_day
+from aerolog.sources.writers import (
+    append,
+    insert_if_absent,
+    path_exists,
+    prune_to,
+    stage,
+    touched_partitions,
+    upsert_by_key,
+    with_day,
+)
 from aerolog.specs import AIR, STATION, TIME, WEATHER, DatasetSpec
 
 ROLLUP_KEYS = ("bucket", STATION, "period_type")
@@ -165,6 +174,32 @@ def run_rollup_job(
     return counts
 
 
+WRITE_MODES = ("append", "ignore", "replace")
+
+
+def write_rollups(spark: SparkSession, rows: DataFrame, spec: DatasetSpec, target: str, mode: str = "replace") -> None:
+    """Write rollup rows to a (period_type, day)-partitioned rollup store.
+
+    ``append`` adds the rows as given; ``ignore`` adds only keys not stored
+    yet (stored rows win, as a backfill needs); ``replace`` lets new rows
+    replace stored rows with the same (bucket, location_id, period_type).
+    The rows are staged first, and only the partitions they touch are read.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    columns = spec.rollup_columns + ["day"]
+    staged = stage(with_day(rows.select(*spec.rollup_columns), "bucket").select(*columns), spark,
+                   f"rollups-{spec.name}", rollup_store_schema(spec))
+    if mode == "replace":
+        upsert_by_key(spark, staged, target, ROLLUP_KEYS, ROLLUP_PARTITIONS, rollup_store_schema(spec))
+        return
+    if mode == "ignore" and path_exists(spark, target):
+        stored = read_table(spark, target, rollup_store_schema(spec))
+        keys = prune_to(stored, ROLLUP_PARTITIONS, touched_partitions(staged, ROLLUP_PARTITIONS)).select(*ROLLUP_KEYS)
+        staged = insert_if_absent(staged, keys, ROLLUP_KEYS)
+    append(staged, columns, target, ROLLUP_PARTITIONS)
+
+
 def read_rollup_store(spark: SparkSession, spec: DatasetSpec, target: str) -> DataFrame:
     return read_table(spark, target, rollup_store_schema(spec)).select(*spec.rollup_columns)
 
@@ -260,21 +295,29 @@ def run_jobs(
 
     ``targets`` maps a dataset name to its rollup store; by default each
     aggregate job upserts into a fresh store seeded from the stored rollups.
+    When a dataset's process and aggregate jobs both run, they share one
+    pass: the process job's counts (raw rows in range, cleaned rows) are the
+    same numbers the aggregate run observes while it cleans, so the readings
+    are scanned and cleaned once, not twice.
     """
     if job not in JOBS:
         raise ValueError(f"unknown job {job!r}; expected one of {sorted(JOBS)}")
     use_utc(spark)
-    rows = []
+    aggregated = {}
     for name, spec in JOBS[job]:
-        if name.endswith("process"):
-            raw_n, clean_n = process_counts(spark, spec, data_dir, start, end)
-            rows.append((name, raw_n, clean_n, None, None, 0))
-        else:
+        if name.endswith("aggregate"):
             target = (targets or {}).get(spec.name)
             if target is None:
                 target = new_work_path(spark, f"rollup-store-{spec.name}")
                 seed_rollup_store(spark, spec, data_dir, target)
-            c = run_rollup_job(spark, spec, data_dir, target, start, end, as_of)
+            aggregated[spec.name] = run_rollup_job(spark, spec, data_dir, target, start, end, as_of)
+    rows = []
+    for name, spec in JOBS[job]:
+        c = aggregated.get(spec.name)
+        if name.endswith("process"):
+            raw_n, clean_n = (c.raw_count, c.clean_count) if c else process_counts(spark, spec, data_dir, start, end)
+            rows.append((name, raw_n, clean_n, None, None, 0))
+        else:
             rows.append((name, c.raw_count, c.clean_count, c.hourly_count, c.daily_count, c.total_count))
     return spark.createDataFrame(rows, JOB_COUNTS_SCHEMA)
 

@@ -110,3 +110,44 @@ def test_upsert_store_layout(spark, scratch):
     df = spark.createDataFrame([(t("2024-03-01 00:00"), "st")], "bucket timestamp, location_id string")
     append(with_day(df, "bucket"), ["bucket", "location_id", "day"], target, ["day"])
     assert os.path.isdir(os.path.join(target, "day=2024-03-01"))
+
+
+def test_write_rollups_modes(spark, scratch):
+    import pytest
+
+    def rows(value, buckets):
+        base = spark.createDataFrame([(t(b), "st", "hourly") for b in buckets], "bucket timestamp, location_id string, period_type string")
+        cols = []
+        for f in WEATHER.rollup_schema.fields:
+            if f.name in ("bucket", "location_id", "period_type"):
+                cols.append(F.col(f.name))
+            elif f.name == "processed_at":
+                cols.append(F.lit(t("2024-04-01 00:00")).alias(f.name))
+            else:
+                cols.append(F.lit(value).cast(f.dataType).alias(f.name))
+        return base.select(*cols)
+
+    def stored(target):
+        return sorted((r["bucket"].isoformat(), r["avg_temperature"]) for r in rollup_jobs.read_rollup_store(spark, WEATHER, target).collect())
+
+    target = os.path.join(scratch, "r")
+    rollup_jobs.write_rollups(spark, rows(1, ["2024-03-01 00:00", "2024-03-02 00:00"]), WEATHER, target, "append")
+    rollup_jobs.write_rollups(spark, rows(2, ["2024-03-02 00:00", "2024-03-03 00:00"]), WEATHER, target, "ignore")
+    assert stored(target) == [("2024-03-01T00:00:00", 1.0), ("2024-03-02T00:00:00", 1.0), ("2024-03-03T00:00:00", 2.0)]
+    rollup_jobs.write_rollups(spark, rows(3, ["2024-03-01 00:00"]), WEATHER, target, "replace")
+    assert stored(target) == [("2024-03-01T00:00:00", 3.0), ("2024-03-02T00:00:00", 1.0), ("2024-03-03T00:00:00", 2.0)]
+    with pytest.raises(ValueError):
+        rollup_jobs.write_rollups(spark, rows(3, []), WEATHER, target, "merge")
+
+
+def test_run_jobs_counts_match_separate_runs(spark):
+    odd = _odd()
+    both = {r["job"]: r for r in rollup_jobs.run_jobs(spark, odd, "air-all", "2024-03-01", "2024-03-04", as_of=AS_OF).collect()}
+    alone = rollup_jobs.run_jobs(spark, odd, "air-process", "2024-03-01", "2024-03-04", as_of=AS_OF).first()
+    assert list(both) == ["air-process", "air-aggregate"]
+    assert (both["air-process"]["raw_count"], both["air-process"]["clean_count"]) == (alone["raw_count"], alone["clean_count"])
+    assert both["air-process"]["hourly_count"] is None and both["air-process"]["written_count"] == 0
+    agg = both["air-aggregate"]
+    assert agg["written_count"] == agg["hourly_count"] + agg["daily_count"]
+    raw_in_range = raw(spark, AIR, odd, "2024-03-01", "2024-03-04").count()
+    assert alone["raw_count"] == raw_in_range
