@@ -103,3 +103,22 @@ def test_clean_is_idempotent_on_odd_table(spark, scratch):
     once.write.parquet(os.path.join(folder, "weather_data.parquet"))
     twice = readings.clean_weather_readings(spark, folder)
     assert_same_rows(twice.collect(), once.collect())
+
+
+def test_clean_does_not_depend_on_file_split(spark, scratch):
+    import pyarrow.parquet as pq
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    table = pq.read_table(os.path.join(odd, "weather_data.parquet"))
+    folder = os.path.join(scratch, "split", "weather_data.parquet")
+    os.makedirs(folder)
+    step = table.num_rows // 5 + 1
+    for i in range(5):
+        # Names sort in table order, and small row groups split each file into several tasks.
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"), row_group_size=500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split = readings.clean_weather_readings(spark, os.path.join(scratch, "split")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(split, readings.clean_weather_readings(spark, odd).collect())
