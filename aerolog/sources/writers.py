@@ -24,9 +24,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it holds (tasks
+    times partitions small files).  The rebalance hint hashes rows by the
+    partition columns, and adaptive execution splits a partition that grew
+    too big and merges small ones, so each output partition gets a few
+    files of reasonable size without a sampling pass over the input.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append(df: DataFrame, columns, target: str, partition_by=()) -> None:
     """Append rows with the given columns, in that order, to a Parquet target."""
-    writer = df.select(*columns).write.mode("append")
+    writer = rebalanced(df.select(*columns), partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -51,7 +63,8 @@ def stage(df: DataFrame, spark: SparkSession, name: str, schema: T.StructType |
 def replace_partitions(spark: SparkSession, merged: DataFrame, target: str, partition_by) -> None:
     """Overwrite exactly the partitions present in ``merged``; others stay."""
     (
-        merged.write.mode("overwrite")
+        rebalanced(merged, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target)
@@ -100,7 +113,7 @@ def upsert_by_key(
     keys = list(keys)
     partition_by = list(partition_by)
     if not path_exists(spark, target):
-        new.write.mode("append").partitionBy(*partition_by).parquet(target)
+        rebalanced(new, partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
         return
     stored = spark.read.schema(schema).parquet(target)
     touched = new.select(*partition_by).distinct()

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.operators.keys import dedup_first, hour_of, valid_key
-from aerolog.sources.writers import path_exists
+from aerolog.sources.writers import path_exists, rebalanced
 from aerolog.specs import KEY, STATION, TIME, DatasetSpec
 from aerolog.streaming.source import read_stream
 
@@ -130,10 +130,10 @@ class HourlyViewSink:
         fresh = first.select(*spec.columns).withColumn("day", F.to_date(F.col(TIME))).withColumn("batch", F.lit(batch_id).cast("long"))
         fresh = fresh.persist()
         try:
-            (fresh.select(*KEY, "batch", "day").write.mode("overwrite")
+            (rebalanced(fresh.select(*KEY, "batch", "day"), ["day"]).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(self._path("keys")))
             deltas = _partials(fresh, spec).withColumn("day", F.to_date("bucket")).withColumn("batch", F.lit(batch_id).cast("long"))
-            (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rebalanced(deltas, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch", "day").parquet(self._path("deltas")))
             touched = [r["day"] for r in fresh.select("day").distinct().collect()]
         finally:
@@ -142,7 +142,7 @@ class HourlyViewSink:
             all_deltas = spark.read.parquet(self._path("deltas"))
             days = all_deltas.where(F.col("day").isin(touched) & (F.col("batch") <= batch_id))
             view = _view_from_partials(days, spec).withColumn("day", F.to_date("bucket"))
-            (view.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rebalanced(view, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self._path("view")))
         batch_max = batch.where(valid_key()).agg(F.max(TIME)).first()[0]
         new_max = max([m for m in (prior_max, batch_max) if m is not None], default=None)
