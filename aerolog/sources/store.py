@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolog.operators.keys import ORDER, dedup_first, valid_key
+from aerolog.operators.keys import ORDER, arrival_order, valid_key
 from aerolog.sources.readers import as_timestamp
 from aerolog.sources.writers import path_exists, prune_to, stage, touched_partitions, with_day
 from aerolog.specs import KEY, STATION, TIME, DatasetSpec
@@ -53,16 +53,36 @@ def conform(df: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
     ``df`` must carry the order columns.  ``accepted`` holds one row per key,
     the first valid row in table order, with the order columns kept.
     ``rejected`` holds every other row unchanged plus ``reasons``, a
-    non-empty array with one entry per broken rule.  Repeats are found by an
-    anti-join on the unique row position (file, row index), never by grouping
-    all copies of a key into one task.
+    non-empty array with one entry per broken rule.
+
+    One aggregate per key (with a partial step before its shuffle) yields
+    both the first row and the number of copies.  Only keys seen more than
+    once are joined back to the valid rows to find the later copies; that
+    side is usually small, so adaptive execution can broadcast it once it
+    has measured it, and a hot key never has to meet all its copies in one
+    task.
     """
     checked = df.withColumn("reasons", F.filter(F.array(*_rule_reasons(spec)), lambda r: r.isNotNull()))
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     broken = checked.where(F.size("reasons") > 0)
-    accepted = dedup_first(valid)
-    repeats = valid.join(accepted.select(*ORDER), list(ORDER), "left_anti").withColumn(
-        "reasons", F.array(F.lit(REPEATED_KEY))
+    keys = list(KEY)
+    rest = [c for c in valid.columns if c not in keys]
+    firsts = valid.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), arrival_order()).alias("_first"),
+        F.count(F.lit(1)).alias("_copies"),
+    )
+    accepted = firsts.select(*keys, *[F.col("_first")[c].alias(c) for c in rest]).select(*valid.columns)
+    repeated_keys = firsts.where(F.col("_copies") > 1).select(
+        *keys, *[F.col("_first")[c].alias(f"_first{c}") for c in ORDER]
+    )
+    is_first = F.lit(True)
+    for c in ORDER:
+        is_first = is_first & (F.col(c) == F.col(f"_first{c}"))
+    repeats = (
+        valid.join(repeated_keys, keys, "inner")
+        .where(~is_first)
+        .select(*valid.columns)
+        .withColumn("reasons", F.array(F.lit(REPEATED_KEY)))
     )
     rejected = broken.unionByName(repeats.select(*broken.columns))
     return accepted, rejected

@@ -89,3 +89,31 @@ def test_upsert_reads_only_touched_partitions(spark, scratch):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "2024-03-05" in plan
     assert [r["location_id"] for r in pruned.collect()] == ["b"]
+
+
+def test_quarantine_on_odd_table_equals_brute_force(spark):
+    import pyarrow.parquet as pq
+
+    from aerolog.plans import readings
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = pq.read_table(os.path.join(odd, "weather_data.parquet")).to_pylist()
+    seen, expected = set(), []
+    for r in rows:
+        reasons = []
+        if r["timestamp"] is None:
+            reasons.append("missing timestamp")
+        if r["location_id"] is None:
+            reasons.append("missing station")
+        if r["location_id"] is not None and len(r["location_id"]) > 50:
+            reasons.append("location_id over 50 characters")
+        if not reasons:
+            key = (r["timestamp"], r["location_id"])
+            if key in seen:
+                reasons.append("repeated key")
+            seen.add(key)
+        if reasons:
+            expected.append(tuple(r[c] for c in WEATHER.columns) + (tuple(reasons),))
+    got = readings.quarantine_weather_readings(spark, odd).collect()
+    assert len(expected) > 0
+    assert_same_rows(got, expected)
