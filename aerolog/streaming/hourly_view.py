@@ -93,6 +93,22 @@ def _view_from_partials(deltas: DataFrame, spec: DatasetSpec) -> DataFrame:
     return merged.select(*out)
 
 
+def _deltas_schema(spec: DatasetSpec) -> T.StructType:
+    """Declared schema of the per-batch partial sums, partition columns last."""
+    fields = [T.StructField("bucket", T.TimestampType(), True), T.StructField(STATION, T.StringType(), True)]
+    for a in spec.view_aggs:
+        if a.fn == "avg":
+            fields += [T.StructField(f"_s_{a.name}", T.DoubleType(), True), T.StructField(f"_n_{a.name}", T.LongType(), True)]
+        else:
+            fields.append(T.StructField(a.name, spec.schema[a.source].dataType, True))
+    fields += [
+        T.StructField("sample_count", T.LongType(), True),
+        T.StructField("batch", T.LongType(), True),
+        T.StructField("day", T.DateType(), True),
+    ]
+    return T.StructType(fields)
+
+
 class HourlyViewSink:
     """foreachBatch sink that applies one micro-batch to the view and its state."""
 
@@ -135,17 +151,21 @@ class HourlyViewSink:
             deltas = _partials(fresh, spec).withColumn("day", F.to_date("bucket")).withColumn("batch", F.lit(batch_id).cast("long"))
             (rebalanced(deltas, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch", "day").parquet(self._path("deltas")))
-            touched = [r["day"] for r in fresh.select("day").distinct().collect()]
+            # The days touched (a short list) and the newest kept timestamp.  The
+            # newest valid timestamp of the batch is never late and, when it is
+            # newer than every earlier batch, its key cannot be stored yet, so
+            # the kept rows carry it; no second pass over the batch is needed.
+            summary = fresh.agg(F.max(TIME).alias("newest"), F.collect_set("day").alias("days")).first()
+            touched, newest = summary["days"], summary["newest"]
         finally:
             fresh.unpersist()
         if touched:
-            all_deltas = spark.read.parquet(self._path("deltas"))
+            all_deltas = spark.read.schema(_deltas_schema(spec)).parquet(self._path("deltas"))
             days = all_deltas.where(F.col("day").isin(touched) & (F.col("batch") <= batch_id))
             view = _view_from_partials(days, spec).withColumn("day", F.to_date("bucket"))
             (rebalanced(view, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self._path("view")))
-        batch_max = batch.where(valid_key()).agg(F.max(TIME)).first()[0]
-        new_max = max([m for m in (prior_max, batch_max) if m is not None], default=None)
+        new_max = max([m for m in (prior_max, newest) if m is not None], default=None)
         progress_schema = T.StructType([T.StructField("max_ts", T.TimestampType(), True)])
         spark.createDataFrame([(new_max,)], progress_schema).write.mode("overwrite").parquet(
             self._path(f"progress/batch={batch_id}")
