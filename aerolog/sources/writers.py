@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.session import new_work_path
+from aerolog.specs import STATION, TIME
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,8 +33,17 @@ def rebalanced(df: DataFrame, partition_by) -> DataFrame:
     partition columns, and adaptive execution splits a partition that grew
     too big and merges small ones, so each output partition gets a few
     files of reasonable size without a sampling pass over the input.
+    Each file is ordered by station, then newest first.
     """
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    if not partition_by:
+        return df
+    # Inside each file: station, then newest first, so station and time
+    # predicates skip row groups through Parquet statistics.
+    order = [F.col(c) for c in partition_by]
+    if STATION in df.columns:
+        order.append(F.col(STATION))
+    order += [F.col(t).desc() for t in ("bucket", TIME) if t in df.columns][:1]
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*order)
 
 
 def append(df: DataFrame, columns, target: str, partition_by=()) -> None:
