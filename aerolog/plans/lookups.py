@@ -114,7 +114,7 @@ def station_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 #
 # Plain-SQL statements of the lookups with their default parameters (DuckDB
 # dialect), used by the tests as an independent check.

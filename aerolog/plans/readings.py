@@ -163,7 +163,7 @@ def retain_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return retain_readings(spark, AIR, data_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 #
 # Plain-SQL statements of the row-preserving jobs (DuckDB dialect), used by
 # the tests as an independent check.

@@ -398,7 +398,7 @@ def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("table_name", F.col("record_count").cast(T.LongType()))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 # The verification census in plain SQL (DuckDB dialect), used by the tests.
 TABLE_CENSUS_SQL = """

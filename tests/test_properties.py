@@ -1,4 +1,4 @@
-"""Properties of the number formats and the AQI bands against exact Python references.
+"""Properties of the number formats and the AQI bands against exact Python statements of them.
 
 Each example is a batch of values checked in one Spark job.
 """
@@ -119,7 +119,7 @@ concentrations = st.one_of(
 
 @SETTINGS
 @given(st.lists(st.tuples(*[concentrations] * 6), min_size=1, max_size=300))
-def test_sub_indices_and_score_match_reference(spark, rows):
+def test_sub_indices_and_score_match_plain_python(spark, rows):
     names = ("pm25", "pm10", "o3", "no2", "so2", "co")
     df = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names))
     got = aqi.band_score(aqi.with_sub_indices(df)).collect()
