@@ -19,11 +19,13 @@ overwrites its own output instead of adding to it:
 
 * ``keys/batch=N/day=D`` -- counted keys; only days inside the allowance
   are read back, so the state read per batch is bounded by two days of keys;
-* ``deltas/batch=N/day=D`` -- per-bucket partial sums of the batch;
-* ``progress/batch=N`` -- the greatest timestamp after batch N, written
-  last, marking the batch as applied;
+* ``sums/day=D/batch=N`` -- cumulative per-bucket partial sums of day D
+  after batch N: the latest earlier sums of that day plus batch N's own, so
+  each batch reads one set of sums per day it touches;
+* ``progress/batch=N`` -- the greatest timestamp after batch N and the days
+  it touched, written last, marking the batch as applied;
 * ``view/day=D`` -- the view, rewritten for the days a batch touched from
-  the partial sums of those days.
+  their cumulative sums.
 """
 
 from __future__ import annotations
@@ -73,7 +75,8 @@ def _partials(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     return rows.groupBy(hour_of(TIME).alias("bucket"), F.col(STATION)).agg(*exprs)
 
 
-def _view_from_partials(deltas: DataFrame, spec: DatasetSpec) -> DataFrame:
+def _merge_partials(parts: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add up partial sums per (bucket, station); the result is still partial."""
     exprs = []
     for a in spec.view_aggs:
         if a.fn == "avg":
@@ -81,7 +84,11 @@ def _view_from_partials(deltas: DataFrame, spec: DatasetSpec) -> DataFrame:
         else:
             exprs.append(F.max(a.name).alias(a.name))
     exprs.append(F.sum("sample_count").alias("sample_count"))
-    merged = deltas.groupBy("bucket", STATION).agg(*exprs)
+    return parts.groupBy("bucket", STATION).agg(*exprs)
+
+
+def _finish_view(parts: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """View rows from partial sums holding one row per (bucket, station)."""
     out = []
     for f in spec.view_schema.fields:
         agg = next((a for a in spec.view_aggs if a.name == f.name), None)
@@ -90,11 +97,18 @@ def _view_from_partials(deltas: DataFrame, spec: DatasetSpec) -> DataFrame:
             out.append(F.when(n > 0, F.col(f"_s_{f.name}") / n).cast(f.dataType).alias(f.name))
         else:
             out.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return merged.select(*out)
+    return parts.select(*out)
+
+
+def _partial_columns(spec: DatasetSpec) -> list:
+    cols = ["bucket", STATION]
+    for a in spec.view_aggs:
+        cols += [f"_s_{a.name}", f"_n_{a.name}"] if a.fn == "avg" else [a.name]
+    return cols + ["sample_count"]
 
 
-def _deltas_schema(spec: DatasetSpec) -> T.StructType:
-    """Declared schema of the per-batch partial sums, partition columns last."""
+def _sums_schema(spec: DatasetSpec) -> T.StructType:
+    """Declared schema of the cumulative partial sums, partition columns last."""
     fields = [T.StructField("bucket", T.TimestampType(), True), T.StructField(STATION, T.StringType(), True)]
     for a in spec.view_aggs:
         if a.fn == "avg":
@@ -103,12 +117,20 @@ def _deltas_schema(spec: DatasetSpec) -> T.StructType:
             fields.append(T.StructField(a.name, spec.schema[a.source].dataType, True))
     fields += [
         T.StructField("sample_count", T.LongType(), True),
-        T.StructField("batch", T.LongType(), True),
         T.StructField("day", T.DateType(), True),
+        T.StructField("batch", T.LongType(), True),
     ]
     return T.StructType(fields)
 
 
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("max_ts", T.TimestampType(), True),
+        T.StructField("days", T.ArrayType(T.DateType()), True),
+    ]
+)
+
+
 class HourlyViewSink:
     """foreachBatch sink that applies one micro-batch to the view and its state."""
 
@@ -127,6 +149,28 @@ class HourlyViewSink:
         progress = self.spark.read.schema("max_ts timestamp, batch long").parquet(self._path("progress"))
         return progress.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
 
+    def _earlier_sums(self, batch_id: int, days) -> DataFrame | None:
+        """Cumulative sums of ``days`` as left by the latest earlier batch touching each."""
+        if not path_exists(self.spark, self._path("progress")):
+            return None
+        progress = self.spark.read.schema("max_ts timestamp, days array<date>, batch long").parquet(self._path("progress"))
+        last = (
+            progress.where(F.col("batch") < batch_id)
+            .select(F.explode("days").alias("day"), "batch")
+            .where(F.col("day").isin(days))
+            .groupBy("day")
+            .agg(F.max("batch").alias("batch"))
+            .collect()
+        )
+        if not last:
+            return None
+        which = None
+        for row in last:
+            one = (F.col("day") == F.lit(row["day"])) & (F.col("batch") == F.lit(row["batch"]))
+            which = one if which is None else which | one
+        sums = self.spark.read.schema(_sums_schema(self.spec)).parquet(self._path("sums"))
+        return sums.where(which).select(*_partial_columns(self.spec))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, spec = self.spark, self.spec
         if path_exists(spark, self._path(f"progress/batch={batch_id}")):
@@ -148,26 +192,38 @@ class HourlyViewSink:
         try:
             (rebalanced(fresh.select(*KEY, "batch", "day"), ["day"]).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(self._path("keys")))
-            deltas = _partials(fresh, spec).withColumn("day", F.to_date("bucket")).withColumn("batch", F.lit(batch_id).cast("long"))
-            (rebalanced(deltas, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch", "day").parquet(self._path("deltas")))
             # The days touched (a short list) and the newest kept timestamp.  The
             # newest valid timestamp of the batch is never late and, when it is
             # newer than every earlier batch, its key cannot be stored yet, so
             # the kept rows carry it; no second pass over the batch is needed.
             summary = fresh.agg(F.max(TIME).alias("newest"), F.collect_set("day").alias("days")).first()
-            touched, newest = summary["days"], summary["newest"]
+            touched, newest = sorted(summary["days"]), summary["newest"]
+            if touched:
+                # Cumulative sums of each touched day: the latest earlier sums of
+                # that day plus this batch's own, so a day's view is always made
+                # from one set of sums however many batches have touched it.
+                parts = _partials(fresh, spec).select(*_partial_columns(spec))
+                earlier = self._earlier_sums(batch_id, touched)
+                combined = parts if earlier is None else parts.unionByName(earlier)
+                sums = (
+                    _merge_partials(combined, spec)
+                    .withColumn("day", F.to_date("bucket"))
+                    .withColumn("batch", F.lit(batch_id).cast("long"))
+                )
+                (rebalanced(sums, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("day", "batch").parquet(self._path("sums")))
         finally:
             fresh.unpersist()
         if touched:
-            all_deltas = spark.read.schema(_deltas_schema(spec)).parquet(self._path("deltas"))
-            days = all_deltas.where(F.col("day").isin(touched) & (F.col("batch") <= batch_id))
-            view = _view_from_partials(days, spec).withColumn("day", F.to_date("bucket"))
+            current = (
+                spark.read.schema(_sums_schema(spec)).parquet(self._path("sums"))
+                .where(F.col("day").isin(touched) & (F.col("batch") == F.lit(batch_id)))
+            )
+            view = _finish_view(current, spec).withColumn("day", F.to_date("bucket"))
             (rebalanced(view, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self._path("view")))
         new_max = max([m for m in (prior_max, newest) if m is not None], default=None)
-        progress_schema = T.StructType([T.StructField("max_ts", T.TimestampType(), True)])
-        spark.createDataFrame([(new_max,)], progress_schema).write.mode("overwrite").parquet(
+        spark.createDataFrame([(new_max, touched)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
             self._path(f"progress/batch={batch_id}")
         )
 
