@@ -5,8 +5,9 @@ state store holds one row per station: ``min_by(row, (-timestamp, file,
 row index))``, i.e. the greatest timestamp and, among equal timestamps, the
 first row in table order.  A row that arrives later with an older or equal
 timestamp can never win.  Each micro-batch emits only the stations it
-changed (update mode); ``foreachBatch`` merges them into the target with the
-same rule, so replaying a batch after a failure writes the same target.
+changed (update mode); ``foreachBatch`` merges them with the last applied
+snapshot by the same rule into a new snapshot, so replaying a batch after a
+failure, even one during a write, gives the same target.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.operators.keys import ORDER, valid_key
-from aerolog.sources.writers import path_exists, stage
+from aerolog.sources.writers import path_exists
 from aerolog.specs import STATION, TIME, DatasetSpec
 from aerolog.streaming.source import read_stream
 
@@ -39,15 +40,38 @@ def newest_per_station(rows: DataFrame) -> DataFrame:
     return picked.select(STATION, *[F.col("_r")[c].alias(c) for c in rest])
 
 
-def merge_latest(spark: SparkSession, spec: DatasetSpec, changed: DataFrame, target: str) -> None:
-    """Merge changed stations into the target table by the newest-first rule."""
+def _applied_batch(spark: SparkSession, target: str, before: int | None = None) -> int | None:
+    """The newest batch whose snapshot is complete (optionally before ``before``)."""
+    progress = f"{target.rstrip('/')}/progress"
+    if not path_exists(spark, progress):
+        return None
+    done = spark.read.schema("applied boolean, batch long").parquet(progress)
+    if before is not None:
+        done = done.where(F.col("batch") < before)
+    return done.agg(F.max("batch")).first()[0]
+
+
+def _snapshot(target: str, batch_id: int) -> str:
+    return f"{target.rstrip('/')}/snapshots/batch={batch_id}"
+
+
+def merge_latest(spark: SparkSession, spec: DatasetSpec, changed: DataFrame, target: str, batch_id: int) -> None:
+    """Merge changed stations into the target by the newest-first rule.
+
+    Each batch writes a new snapshot, then marks it applied.  The previous
+    snapshot is never overwritten, so a batch lost halfway (even during its
+    write) is replayed from the last applied snapshot and gives the same
+    result.
+    """
     cols = spec.columns + list(ORDER)
     changed = changed.select(*cols)
-    if path_exists(spark, target):
-        stored = spark.read.schema(_target_schema(spec)).parquet(target).select(*cols)
+    prior = _applied_batch(spark, target, before=batch_id)
+    if prior is not None:
+        stored = spark.read.schema(_target_schema(spec)).parquet(_snapshot(target, prior)).select(*cols)
         changed = newest_per_station(stored.unionByName(changed)).select(*cols)
-    staged = stage(changed, spark, f"latest-{spec.name}", _target_schema(spec))
-    staged.write.mode("overwrite").parquet(target)
+    changed.write.mode("overwrite").parquet(_snapshot(target, batch_id))
+    marker = spark.createDataFrame([(True,)], "applied boolean")
+    marker.write.mode("overwrite").parquet(f"{target.rstrip('/')}/progress/batch={batch_id}")
 
 
 def start_latest_stream(
@@ -65,7 +89,7 @@ def start_latest_stream(
     writer = (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: merge_latest(spark, spec, batch, target))
+        .foreachBatch(lambda batch, batch_id: merge_latest(spark, spec, batch, target, batch_id))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -73,4 +97,9 @@ def start_latest_stream(
 
 
 def read_latest(spark: SparkSession, spec: DatasetSpec, target: str) -> DataFrame:
-    return spark.read.schema(_target_schema(spec)).parquet(target).select(*spec.columns).orderBy(STATION)
+    """The newest applied snapshot, ordered by station (empty before the first batch)."""
+    applied = _applied_batch(spark, target)
+    if applied is None:
+        return spark.createDataFrame([], spec.schema)
+    snapshot = spark.read.schema(_target_schema(spec)).parquet(_snapshot(target, applied))
+    return snapshot.select(*spec.columns).orderBy(STATION)
