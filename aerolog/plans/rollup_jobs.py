@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.functions.aqi import band_score
-from aerolog.operators.cleaning import clean
+from aerolog.operators.cleaning import CHUNK, clean
 from aerolog.operators.keys import day_of, hour_of, keyed_readings
 from aerolog.operators.lookups import trailing_days
 from aerolog.operators.rollups import hourly_partials, rollup, rollup_both, rollups_from_partials, rounded_rollup
@@ -123,8 +123,9 @@ class RunCounts:
 def stage_rollups(spark: SparkSession, spec: DatasetSpec, readings: DataFrame, as_of) -> tuple[DataFrame, RunCounts]:
     """Clean and aggregate ``readings`` (with order columns); stage the new rollup rows.
 
-    Returns the staged rows (hourly and daily, stored column order plus
-    ``day``) and the run counts, all from one pass over the readings.
+    Returns the new rows (hourly and daily, stored column order plus
+    ``day``, derived from the staged partials) and the run counts, all from
+    one pass over the readings.
     """
     seen = Observation(f"raw_{spec.name}")
     observed = readings.observe(seen, F.count(F.lit(1)).alias("raw_count"))
@@ -132,14 +133,18 @@ def stage_rollups(spark: SparkSession, spec: DatasetSpec, readings: DataFrame, a
     staged_parts = stage(parts, spark, f"partials-{spec.name}")
     raw_count = int(seen.get.get("raw_count", 0))
 
+    # One staged partial row is one hourly rollup row; days are distinct
+    # (station, day) pairs; the cleaned rows are the sum of sample counts.
+    counts = staged_parts.agg(
+        F.count(F.lit(1)).alias("hourly"),
+        F.count_distinct(F.col(STATION), day_of(CHUNK)).alias("daily"),
+        F.sum("sample_count").alias("clean"),
+    ).first()
     hourly, daily = rollups_from_partials(staged_parts, spec, as_of)
-    new_rows = stage(with_day(hourly.unionByName(daily), "bucket"), spark, f"rollups-{spec.name}")
-    by_period = {r["period_type"]: (r["n"], r["samples"]) for r in new_rows.groupBy("period_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sample_count").alias("samples")
-    ).collect()}
-    hourly_n, clean_n = by_period.get("hourly", (0, 0))
-    daily_n, _ = by_period.get("daily", (0, 0))
-    return new_rows, RunCounts(raw_count, int(clean_n or 0), int(hourly_n), int(daily_n))
+    # The rows are cheap to derive again from the staged partials, so the
+    # upsert reads them from there instead of from another staged copy.
+    new_rows = with_day(hourly.unionByName(daily), "bucket")
+    return new_rows, RunCounts(raw_count, int(counts["clean"] or 0), int(counts["hourly"]), int(counts["daily"]))
 
 
 def seed_rollup_store(spark: SparkSession, spec: DatasetSpec, data_dir: str, target: str) -> None:

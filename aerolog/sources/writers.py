@@ -115,10 +115,11 @@ def upsert_by_key(
 ) -> None:
     """Replace stored rows by key with ``new`` rows; other stored rows stay.
 
-    ``new`` should already be staged (cheap to read twice).  Only partitions
-    holding new rows are read and rewritten: the stored table is read with a
-    static filter on the touched partition values (pruned at file listing),
-    then semi-joined on the exact partition tuples.
+    ``new`` should be cheap to read several times (staged, or derived from
+    staged data).  Only partitions holding new rows are read and rewritten:
+    the stored table is read with a static filter on the touched partition
+    values (pruned at file listing), then semi-joined on the exact partition
+    tuples.
     """
     keys = list(keys)
     partition_by = list(partition_by)
