@@ -71,3 +71,11 @@ def global_positions(df: DataFrame, order: list[str], size: str, name: str) -> D
         .withColumn("before", F.col("_size_ahead") + F.col("_sum") - F.col(size))
         .drop("_range", "_tie", "_row", "_sum", "_rows_ahead", "_size_ahead")
     )
+
+
+def small_enough(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a written table, with a broadcast hint if a count shows that it has at most ``most_rows`` rows.
+
+    Beyond that the join shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
