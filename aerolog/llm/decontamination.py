@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolog.llm.common import small_enough, stage, table
 
 #: Typed placeholders: private-use characters, which no word contains.
-NAME, NUMBER, UNIT = "", "", ""
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 UNITS = (
     "mm cm dm km m mg kg g t ml cl dl l ms s sec min h hr hrs kb mb gb tb hz khz mhz ghz w kw mw v a j kj cal kcal pa bar psi "
     "mph kmh in ft yd mi oz lb lbs usd eur gbp cents dollars euros pounds meters metres miles feet inches grams kilograms "

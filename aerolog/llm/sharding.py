@@ -36,6 +36,13 @@ def assign_shards(rows: DataFrame, order: list[str], size: str = "size", shards:
     )
 
 
+def sharded_files(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """``docs`` (read from files, unique ``doc_id``) with ``shard`` and ``slot``, cut in the order of the files and their rows."""
+    rows = docs.select("doc_id", text_bytes().alias("_size"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    placed = assign_shards(rows, ["_file", "_row"], "_size", shards).select("doc_id", "shard", "slot")
+    return clear_names(docs, "shard", "slot").join(placed, "doc_id")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of near-equal bytes over all documents, in order of ``doc_id``."""
     docs = table(spark, data_dir, "documents").select(
