@@ -84,7 +84,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, least_ru
     exploded = tokens.select("doc_id", F.explode(F.array_distinct(windows)).alias("window"))
     suspects = small_enough(stage(exploded.join(hashes, "window", "left_semi").select("doc_id").distinct(), "suspects"))
 
-    found = _valued_windows(docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi"), "doc_id", words).distinct()
+    found = _valued_windows(docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi"), "doc_id", words)
     item = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     slots = F.filter(F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("own")), lambda p: _is_slot(p["item"]))
