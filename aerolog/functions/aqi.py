@@ -136,23 +136,28 @@ def categorize(df: DataFrame, column: str = "aqi") -> DataFrame:
     return df.withColumn("aqi_category", category(F.col(column)))
 
 
-def _piece(c: Column, pieces) -> Column:
+#: Up to here a piece is computed in exact decimals; above it every index is far over 500.
+EXACT_LIMIT = 1e6
+
+
+def _piece(column: str, pieces) -> Column:
+    """The pollutant's piece, rounded half to even; null and NaN give null.
+
+    The piece is chosen on the double itself and multiplied before it is
+    divided, so exact halves stay exact.
+    """
+    c = F.col(column)
+    exact = c.try_cast(T.DecimalType(22, 15))
     expr = None
     for limit, base, low, width, span in pieces:
-        value = F.lit(base) + (c - F.lit(low)) / F.lit(width) * F.lit(span)
-        rounded = F.bround(value, 0).try_cast(T.LongType())
+        value = F.bround(F.lit(base) + (exact - F.lit(low)) * F.lit(span) / F.lit(width), 0).cast(T.DoubleType())
         if limit is None:
-            expr = rounded if expr is None else expr.otherwise(rounded)
+            rough = F.rint(F.lit(float(base)) + (c - F.lit(float(low))) * F.lit(float(span) / float(width)))
+            expr = expr.otherwise(F.when(c > F.lit(EXACT_LIMIT), rough).otherwise(value))
         else:
-            cond = c <= F.lit(limit)
-            expr = F.when(cond, rounded) if expr is None else expr.when(cond, rounded)
-    return expr
-
-
-def _exact(column: str) -> Column:
-    """The concentration as an exact decimal; null and NaN become null."""
-    c = F.col(column)
-    return F.when(~F.isnan(c), c.try_cast(T.DecimalType(24, 8)))
+            cond = c <= F.lit(float(limit))
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return F.when(~F.isnan(c), expr)
 
 
 def two_pollutant_score(df: DataFrame, pm25: str = "pm25", o3: str = "o3") -> DataFrame:
@@ -162,12 +167,12 @@ def two_pollutant_score(df: DataFrame, pm25: str = "pm25", o3: str = "o3") -> Da
     larger wins (pm25 on a tie), held within 0..500.  A null or NaN pollutant
     is left out; with both missing all three are null.
     """
-    p = _piece(_exact(pm25), TWO_POLLUTANT_PIECES["pm25"])
-    o = _piece(_exact(o3), TWO_POLLUTANT_PIECES["o3"])
+    p = _piece(pm25, TWO_POLLUTANT_PIECES["pm25"])
+    o = _piece(o3, TWO_POLLUTANT_PIECES["o3"])
     tmp = df.withColumns({"_p": p, "_o": o})
     best = F.greatest(F.col("_p"), F.col("_o"))
     # greatest/least skip nulls, so a missing score is kept null explicitly.
-    aqi = F.when(best.isNotNull(), F.least(F.greatest(best, F.lit(0)), F.lit(500))).cast(T.IntegerType())
+    aqi = F.when(best.isNotNull(), F.least(F.greatest(best, F.lit(0.0)), F.lit(500.0))).cast(T.IntegerType())
     dom = (
         F.when(F.col("_p").isNull() & F.col("_o").isNull(), F.lit(None).cast(T.StringType()))
         .when(F.col("_o").isNull() | (F.col("_p") >= F.col("_o")), F.lit("pm25"))

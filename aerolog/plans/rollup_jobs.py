@@ -131,8 +131,6 @@ def stage_rollups(spark: SparkSession, spec: DatasetSpec, readings: DataFrame, a
     observed = readings.observe(seen, F.count(F.lit(1)).alias("raw_count"))
     parts = hourly_partials(clean(observed, spec, keep_chunk=True), spec)
     staged_parts = stage(parts, spark, f"partials-{spec.name}")
-    raw_count = int(seen.get.get("raw_count", 0))
-
     # One staged partial row is one hourly rollup row; days are distinct
     # (station, day) pairs; the cleaned rows are the sum of sample counts.
     counts = staged_parts.agg(
@@ -140,6 +138,8 @@ def stage_rollups(spark: SparkSession, spec: DatasetSpec, readings: DataFrame, a
         F.count_distinct(F.col(STATION), day_of(CHUNK)).alias("daily"),
         F.sum("sample_count").alias("clean"),
     ).first()
+    # A plan that turns out to be empty may be cut short before it observes anything.
+    raw_count = int(seen.get["raw_count"]) if counts["hourly"] else readings.count()
     hourly, daily = rollups_from_partials(staged_parts, spec, as_of)
     # The rows are cheap to derive again from the staged partials, so the
     # upsert reads them from there instead of from another staged copy.
@@ -182,13 +182,14 @@ def run_rollup_job(
 WRITE_MODES = ("append", "ignore", "replace")
 
 
-def write_rollups(spark: SparkSession, rows: DataFrame, spec: DatasetSpec, target: str, mode: str = "replace") -> None:
+def write_rollups(spark: SparkSession, rows: DataFrame, spec: DatasetSpec, target: str, mode: str = "replace") -> DataFrame:
     """Write rollup rows to a (period_type, day)-partitioned rollup store.
 
     ``append`` adds the rows as given; ``ignore`` adds only keys not stored
     yet (stored rows win, as a backfill needs); ``replace`` lets new rows
     replace stored rows with the same (bucket, location_id, period_type).
     The rows are staged first, and only the partitions they touch are read.
+    Returns the rows that were written.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -197,12 +198,15 @@ def write_rollups(spark: SparkSession, rows: DataFrame, spec: DatasetSpec, targe
                    f"rollups-{spec.name}", rollup_store_schema(spec))
     if mode == "replace":
         upsert_by_key(spark, staged, target, ROLLUP_KEYS, ROLLUP_PARTITIONS, rollup_store_schema(spec))
-        return
+        return staged.select(*spec.rollup_columns)
     if mode == "ignore" and path_exists(spark, target):
         stored = read_table(spark, target, rollup_store_schema(spec))
         keys = prune_to(stored, ROLLUP_PARTITIONS, touched_partitions(staged, ROLLUP_PARTITIONS)).select(*ROLLUP_KEYS)
-        staged = insert_if_absent(staged, keys, ROLLUP_KEYS)
+        # Staged again, because the store is about to hold these keys itself.
+        fresh = insert_if_absent(staged, keys, ROLLUP_KEYS).select(*columns)
+        staged = stage(fresh, spark, f"absent-{spec.name}", rollup_store_schema(spec))
     append(staged, columns, target, ROLLUP_PARTITIONS)
+    return staged.select(*spec.rollup_columns)
 
 
 def read_rollup_store(spark: SparkSession, spec: DatasetSpec, target: str) -> DataFrame:
@@ -284,7 +288,8 @@ def process_counts(spark: SparkSession, spec: DatasetSpec, data_dir: str, start,
     seen = Observation(f"process_{spec.name}")
     readings = raw(spark, spec, data_dir, start, end).observe(seen, F.count(F.lit(1)).alias("raw_count"))
     cleaned = clean(readings, spec).agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    return int(seen.get.get("raw_count", 0)), int(cleaned)
+    raw_count = seen.get["raw_count"] if cleaned else raw(spark, spec, data_dir, start, end).count()
+    return int(raw_count), int(cleaned)
 
 
 def run_jobs(
@@ -352,11 +357,15 @@ def backfill_rows(spark: SparkSession, spec: DatasetSpec, data_dir: str, period:
 
 
 def backfill(spark: SparkSession, spec: DatasetSpec, data_dir: str, period: str, as_of=BACKFILL_AS_OF, target: str | None = None) -> DataFrame:
-    """Append the backfill rows to ``target`` (a fresh folder by default) and read them back."""
-    target = target or new_work_path(spark, f"backfill-{spec.name}-{period}")
-    rows = backfill_rows(spark, spec, data_dir, period, as_of)
-    append(with_day(rows, "bucket"), spec.rollup_columns + ["day"], target, ROLLUP_PARTITIONS)
-    return read_rollup_store(spark, spec, target)
+    """Add the backfill rows to the rollup store ``target``; returns the rows that were added.
+
+    Stored rows never change, and a second run adds nothing.  Without a target,
+    a new store is laid out from the stored rollups first.
+    """
+    if target is None:
+        target = new_work_path(spark, f"backfill-{spec.name}-{period}")
+        seed_rollup_store(spark, spec, data_dir, target)
+    return write_rollups(spark, backfill_rows(spark, spec, data_dir, period, as_of), spec, target, mode="ignore")
 
 
 def backfill_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

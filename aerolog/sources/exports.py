@@ -79,6 +79,8 @@ def export_csv(df: DataFrame, spec: DatasetSpec, path: str, single_file: bool =
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
@@ -103,10 +105,16 @@ def read_csv_export(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFr
     return rows.where(~F.coalesce(is_header, F.lit(False)))
 
 
+def _json_scalar(c: Column) -> Column:
+    """JSON text of one value: that of a one-element array without its brackets."""
+    text = F.to_json(F.array(c))
+    return text.substr(F.lit(2), F.length(text) - 2)
+
+
 def _json_value(c: Column, dtype: T.DataType) -> Column:
     """One JSON value: numbers bare (NaN as the bare token NaN), text escaped, null as null."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        number = F.regexp_replace(F.to_json(F.array(c)), r"^\[(.*)\]$", "$1")
+        number = _json_scalar(c)
         return (
             F.when(c.isNull(), F.lit("null"))
             .when(F.isnan(c), F.lit("NaN"))
@@ -116,7 +124,7 @@ def _json_value(c: Column, dtype: T.DataType) -> Column:
         )
     if isinstance(dtype, T.TimestampType):
         c = iso_utc(c)
-    return F.coalesce(F.regexp_replace(F.to_json(F.array(c)), r"^\[(.*)\]$", "$1"), F.lit("null"))
+    return F.coalesce(_json_scalar(c), F.lit("null"))
 
 
 def json_lines(df: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def as_timestamp(value) -> Column | None:
         value = dt.datetime(value.year, value.month, value.day)
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    micros = (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 

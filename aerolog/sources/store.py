@@ -105,9 +105,16 @@ def read_store(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFrame:
     return spark.read.schema(store_schema(spec)).parquet(path).select(*spec.columns)
 
 
+def quarantine_path(store: str) -> str:
+    """Where the rows that a store rejected are kept."""
+    return store.rstrip("/") + "-quarantine"
+
+
 def load_readings(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str) -> DataFrame:
     """Load landed readings into the store; returns the rejected rows.
 
+    Rejected rows are kept with their reasons in a table beside the store
+    (:func:`quarantine_path`), once for each place in the landed files.
     Accepted rows are stored exactly as read.  Only keys not stored yet are
     inserted; the stored keys are read for the batch's day partitions only.
     """
@@ -121,6 +128,12 @@ def load_readings(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store:
         stored_keys = prune_to(stored, [DAY], days).select(*KEY)
         fresh = fresh.join(stored_keys, list(KEY), "left_anti")
     _clustered(fresh.select(*spec.columns, DAY)).write.mode("append").partitionBy(DAY).parquet(store)
+    kept = rejected.select(*spec.columns, "reasons", *ORDER)
+    beside = quarantine_path(store)
+    if path_exists(spark, beside):
+        known = spark.read.schema(kept.schema).parquet(beside).select(*ORDER)
+        kept = kept.join(known, list(ORDER), "left_anti").select(*kept.columns)
+    kept.write.mode("append").parquet(beside)
     return rejected.select(*spec.columns, "reasons")
 
 

@@ -151,3 +151,28 @@ def test_run_jobs_counts_match_separate_runs(spark):
     assert agg["written_count"] == agg["hourly_count"] + agg["daily_count"]
     raw_in_range = raw(spark, AIR, odd, "2024-03-01", "2024-03-04").count()
     assert alone["raw_count"] == raw_in_range
+
+
+def test_rollup_runs_over_nothing_count_zero_and_write_nothing(spark, scratch, sf0001):
+    from aerolog.plans import rollup_jobs
+    from aerolog.specs import AIR, WEATHER
+
+    for spec in (WEATHER, AIR):
+        table = spark.read.parquet(f"{sf0001}/{spec.raw_table}.parquet")
+        table.limit(0).coalesce(1).write.parquet(f"{scratch}/{spec.raw_table}.parquet")
+        assert tuple(rollup_jobs.run_counts(spark, spec, scratch).first()) == (0, 0, 0, 0, 0)
+        counts = rollup_jobs.run_rollup_job(spark, spec, sf0001, f"{scratch}/none-{spec.name}", "2031-01-01", "2031-01-02")
+        assert (counts.raw_count, counts.total_count) == (0, 0)
+
+
+def test_backfill_adds_once_and_leaves_stored_rows(spark, scratch, sf0001):
+    from aerolog.plans import rollup_jobs
+    from aerolog.specs import AIR
+
+    target = f"{scratch}/store"
+    rollup_jobs.seed_rollup_store(spark, AIR, sf0001, target)
+    before = {tuple(r) for r in rollup_jobs.read_rollup_store(spark, AIR, target).collect()}
+    added = {tuple(r) for r in rollup_jobs.backfill(spark, AIR, sf0001, "daily", target=target).collect()}
+    after = [tuple(r) for r in rollup_jobs.read_rollup_store(spark, AIR, target).collect()]
+    assert added and set(after) == before | added and len(after) == len(before) + len(added)
+    assert rollup_jobs.backfill(spark, AIR, sf0001, "daily", target=target).count() == 0

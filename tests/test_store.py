@@ -117,3 +117,16 @@ def test_quarantine_on_odd_table_equals_brute_force(spark):
     got = readings.quarantine_weather_readings(spark, odd).collect()
     assert len(expected) > 0
     assert_same_rows(got, expected)
+
+
+def test_load_keeps_its_rejects_once(spark, scratch, sf0001):
+    from aerolog.plans.readings import load_store
+    from aerolog.sources.store import quarantine_path, read_store
+    from aerolog.specs import AIR
+
+    total = spark.read.parquet(f"{sf0001}/{AIR.raw_table}.parquet").count()
+    for _ in range(2):
+        load_store(spark, AIR, sf0001, f"{scratch}/store")
+        rejected = spark.read.parquet(quarantine_path(f"{scratch}/store"))
+        assert read_store(spark, AIR, f"{scratch}/store").count() + rejected.count() == total
+        assert rejected.filter("size(reasons) = 0").count() == 0
