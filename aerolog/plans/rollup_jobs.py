@@ -260,6 +260,27 @@ def air_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_counts(spark, AIR, data_dir)
 
 
+def rollup_range_counts(spark: SparkSession, spec: DatasetSpec, data_dir: str, start, end, as_of) -> DataFrame:
+    """One row on a rollup run over ``[start, end)``: its counts, and what it replaced in and added to the stored rollups.
+
+    A produced row has a key of its own, so the rows that the store gained are
+    those added, and all others replaced a stored one.
+    """
+    target = new_work_path(spark, f"rollup-range-{spec.name}")
+    seed_rollup_store(spark, spec, data_dir, target)
+    before = read_rollup_store(spark, spec, target).count()
+    c = run_rollup_job(spark, spec, data_dir, target, start, end, as_of)
+    after = read_rollup_store(spark, spec, target).count()
+    counts = (c.raw_count, c.clean_count, c.hourly_count, c.daily_count, c.total_count, c.total_count - (after - before), after - before, after)
+    names = ("raw", "clean", "hourly", "daily", "total", "replaced", "added", "stored")
+    row = spark.createDataFrame([counts], ", ".join(f"{n}_count long" for n in names))
+    return row.withColumn("processed_at", as_timestamp(as_of))
+
+
+def weather_rollup_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup_range_counts(spark, WEATHER, data_dir, "2024-02-01", "2024-04-01", "2024-04-01")
+
+
 # ---------------------------------------------------------------- dispatcher
 
 JOB_COUNTS_SCHEMA = T.StructType(

@@ -176,3 +176,22 @@ def test_backfill_adds_once_and_leaves_stored_rows(spark, scratch, sf0001):
     after = [tuple(r) for r in rollup_jobs.read_rollup_store(spark, AIR, target).collect()]
     assert added and set(after) == before | added and len(after) == len(before) + len(added)
     assert rollup_jobs.backfill(spark, AIR, sf0001, "daily", target=target).count() == 0
+
+
+def test_range_counts_match_the_tables(spark, sf0001):
+    from aerolog.plans import rollup_jobs
+
+    row = rollup_jobs.weather_rollup_range_counts(spark, sf0001).first()
+    readings = spark.read.parquet(f"{sf0001}/weather_data.parquet").filter("timestamp >= '2024-02-01' and timestamp < '2024-04-01'")
+    valid = readings.filter("location_id is not null and length(location_id) <= 50")
+    buckets = [
+        (r.location_id, period, r[period])
+        for period in ("hour", "day")
+        for r in valid.selectExpr("location_id", f"date_trunc('{period}', timestamp) as {period}").distinct().collect()
+    ]
+    stored = spark.read.parquet(f"{sf0001}/aggregated_weather.parquet").collect()
+    periods = {"hourly": "hour", "daily": "day"}
+    replaced = {(r.location_id, periods[r.period_type], r.bucket) for r in stored} & set(buckets)
+    assert (row.raw_count, row.clean_count) == (readings.count(), valid.select("timestamp", "location_id").distinct().count())
+    assert row.total_count == len(buckets) and row.replaced_count == len(replaced)
+    assert row.added_count == len(buckets) - len(replaced) and row.stored_count == len(stored) + row.added_count
