@@ -158,10 +158,11 @@ def round_stored(column: str | Column, places: int = 2) -> Column:
     and that decimal is rounded to ``places``.  NaN and infinities pass through.
     """
     c = F.col(column) if isinstance(column, str) else column
-    digits = F.format_string("%.14e", c).try_cast(T.DecimalType(38, 16))
-    rounded = F.round(digits, places).cast(T.DoubleType())
-    # Beyond 1e22 the decimal overflows; such values have no fraction to round.
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c).otherwise(F.coalesce(rounded, c))
+    text = F.format_string("%.14e", c)
+    # Enough decimals for 15 digits of any value that can round away from zero.
+    rounded = F.round(text.try_cast(T.DecimalType(38, 18)), places).cast(T.DoubleType())
+    # Beyond 1e20 the decimal overflows; such values have no fraction to round.
+    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c).otherwise(F.coalesce(rounded, text.try_cast(T.DoubleType())))
 
 
 def rounded_rollup(df: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -195,3 +195,11 @@ def test_range_counts_match_the_tables(spark, sf0001):
     assert (row.raw_count, row.clean_count) == (readings.count(), valid.select("timestamp", "location_id").distinct().count())
     assert row.total_count == len(buckets) and row.replaced_count == len(replaced)
     assert row.added_count == len(buckets) - len(replaced) and row.stored_count == len(stored) + row.added_count
+
+
+def test_stored_rounding_rounds_once(spark):
+    from aerolog.operators.rollups import round_stored
+
+    cases = {0.00499999999999999: 0.0, 0.005: 0.01, 12.344999999999999: 12.35, -0.005: -0.01, 1.5e25: 1.5e25, 123456789012345678.0: 123456789012346000.0}
+    rows = spark.createDataFrame([(v,) for v in cases], "v double").select("v", round_stored("v").alias("r")).collect()
+    assert {r.v: r.r for r in rows} == cases
