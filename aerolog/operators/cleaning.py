@@ -29,10 +29,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.operators.keys import hour_of, keyed_readings
+from aerolog.operators.keys import ORDER, hour_of, keyed_readings
 from aerolog.specs import STATION, TIME, DatasetSpec
 
 CHUNK = "_hour"
+FILLED = "_filled"
 
 
 def in_range(column: str, low, high) -> Column:
@@ -41,33 +42,25 @@ def in_range(column: str, low, high) -> Column:
     return F.when(c.between(F.lit(low), F.lit(high)), c)
 
 
-def validate(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+def validate(df: DataFrame, spec: DatasetSpec, columns=None) -> DataFrame:
     """Set each metric outside its inclusive valid range (or NaN) to null.
 
     Every row stays; keys and in-range values are unchanged; idempotent.
+    ``columns`` limits the check to those metrics.
     """
-    return df.withColumns({c: in_range(c, lo, hi).cast(df.schema[c].dataType) for c, (lo, hi) in spec.ranges.items()})
+    checked = {c: r for c, r in spec.ranges.items() if columns is None or c in columns}
+    return df.withColumns({c: in_range(c, lo, hi).cast(df.schema[c].dataType) for c, (lo, hi) in checked.items()})
 
 
-def validate_weather(df: DataFrame) -> DataFrame:
-    from aerolog.specs import WEATHER
-
-    return validate(df, WEATHER)
-
-
-def validate_air(df: DataFrame) -> DataFrame:
-    from aerolog.specs import AIR
-
-    return validate(df, AIR)
-
-
-def forward_fill(df: DataFrame, columns, keep_chunk: bool = False) -> DataFrame:
+def forward_fill(df: DataFrame, columns, keep_chunk: bool = False, count_filled: bool = False) -> DataFrame:
     """Replace each null with the station's latest earlier non-null value.
 
     Column by column, no age limit, leading nulls stay null, no rows added,
     never across stations.  The input must hold one row per (timestamp,
     location_id).  With ``keep_chunk`` the hour column ``_hour`` used for
     partitioning is kept so a following hourly rollup reuses the partitioning.
+    With ``count_filled`` the column ``_filled`` holds how many values of the
+    row were taken from an earlier one.
     """
     columns = list(columns)
     chunked = df.withColumn(CHUNK, hour_of(TIME))
@@ -75,9 +68,11 @@ def forward_fill(df: DataFrame, columns, keep_chunk: bool = False) -> DataFrame:
     local = chunked.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(inside) for c in columns})
 
     # Last filled values per (station, hour): the chunk's newest row holds them.
-    summary = local.groupBy(STATION, CHUNK).agg(
-        F.max_by(F.struct(*[F.col(f"_in_{c}").alias(c) for c in columns]), F.col(TIME)).alias("_last")
-    )
+    # The other columns ride along, so that both sides of the join below read
+    # the same columns and Spark shuffles and deduplicates the readings once.
+    others = [c for c in df.columns if c not in columns and c not in (STATION, TIME)]
+    newest = F.struct(*[F.col(f"_in_{c}").alias(c) for c in columns], *others)
+    summary = local.groupBy(STATION, CHUNK).agg(F.max_by(newest, F.col(TIME)).alias("_last"))
     before = Window.partitionBy(STATION).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         STATION,
@@ -86,6 +81,7 @@ def forward_fill(df: DataFrame, columns, keep_chunk: bool = False) -> DataFrame:
     )
 
     joined = local.join(carried, [STATION, CHUNK], "left")
+    gained = [F.when(F.col(c).isNull() & F.coalesce(f"_in_{c}", f"_carry_{c}").isNotNull(), 1).otherwise(0) for c in columns]
     filled = joined.select(
         *[
             F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).cast(df.schema[c].dataType).alias(c)
@@ -94,29 +90,22 @@ def forward_fill(df: DataFrame, columns, keep_chunk: bool = False) -> DataFrame:
             for c in df.columns
         ],
         *([F.col(CHUNK)] if keep_chunk else []),
+        *([sum(gained, F.lit(0)).alias(FILLED)] if count_filled else []),
     )
     return filled
 
 
-def clean(df: DataFrame, spec: DatasetSpec, keep_chunk: bool = False) -> DataFrame:
+def clean(df: DataFrame, spec: DatasetSpec, keep_chunk: bool = False, count_filled: bool = False, columns=None) -> DataFrame:
     """Key rules, validation, then forward fill of the spec's fill columns.
 
     The input must come from a scan made with ``with_order=True``; the order
-    columns are dropped from the result.
+    columns are dropped from the result.  ``columns`` names what the caller
+    needs (by default all columns of the spec): naming it here keeps the rest
+    out of the shuffles, and lets the fill shuffle the readings only once.
     """
-    keyed = keyed_readings(df)
-    checked = validate(keyed, spec).select(*spec.columns)
-    return forward_fill(checked, spec.fill_columns, keep_chunk=keep_chunk)
-
-
-def clean_weather(df: DataFrame) -> DataFrame:
-    from aerolog.specs import WEATHER
-
-    return clean(df, WEATHER)
-
-
-def clean_air(df: DataFrame) -> DataFrame:
-    from aerolog.specs import AIR
-
-    return clean(df, AIR)
+    columns = list(columns or spec.columns)
+    keyed = keyed_readings(df.select(*columns, *ORDER))
+    checked = validate(keyed, spec, columns).select(*columns)
+    filled = [c for c in spec.fill_columns if c in columns]
+    return forward_fill(checked, filled, keep_chunk=keep_chunk, count_filled=count_filled)
 

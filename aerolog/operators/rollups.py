@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from aerolog.operators.cleaning import CHUNK
 from aerolog.operators.keys import day_of, hour_of
 from aerolog.sources.readers import as_timestamp
-from aerolog.specs import STATION, TIME, DatasetSpec
+from aerolog.specs import KEY, STATION, TIME, DatasetSpec
 
 PERIODS = {"hourly": hour_of, "daily": day_of}
 
@@ -41,7 +41,8 @@ def _finish(df: DataFrame, spec: DatasetSpec, period: str, as_of) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _direct_aggs(spec: DatasetSpec, dominant: str) -> list:
+def metric_aggs(spec: DatasetSpec, dominant: str = "first") -> list:
+    """The spec's metric set as aggregate columns over readings (see :func:`rollup`)."""
     exprs = []
     for a in spec.rollup_aggs:
         c = F.col(a.source)
@@ -70,7 +71,7 @@ def rollup(df: DataFrame, spec: DatasetSpec, period: str, as_of=None, dominant:
     if period not in PERIODS:
         raise ValueError(f"period must be 'hourly' or 'daily', not {period!r}")
     grouped = df.groupBy(PERIODS[period](TIME).alias("bucket"), F.col(STATION))
-    return _finish(grouped.agg(*_direct_aggs(spec, dominant)), spec, period, as_of)
+    return _finish(grouped.agg(*metric_aggs(spec, dominant)), spec, period, as_of)
 
 
 def _partial_aggs(spec: DatasetSpec) -> list:
@@ -90,7 +91,7 @@ def _partial_aggs(spec: DatasetSpec) -> list:
     return exprs
 
 
-def _merge_aggs(spec: DatasetSpec) -> list:
+def _merge_aggs(spec: DatasetSpec, dominant: str = "first") -> list:
     exprs = []
     for a in spec.rollup_aggs:
         if a.fn == "avg":
@@ -101,7 +102,8 @@ def _merge_aggs(spec: DatasetSpec) -> list:
         elif a.fn == "max":
             exprs.append(F.max(a.name).alias(a.name))
         elif a.fn == "first":
-            exprs.append(F.min_by(a.name, F.col("_first_at")).alias(a.name))
+            if dominant == "first":
+                exprs.append(F.min_by(a.name, F.col("_first_at")).alias(a.name))
     exprs.append(F.sum("sample_count").alias("sample_count"))
     return exprs
 
@@ -115,20 +117,44 @@ def _averages(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     return df.withColumns(avgs)
 
 
-def hourly_partials(cleaned: DataFrame, spec: DatasetSpec) -> DataFrame:
+def _texts(spec: DatasetSpec) -> list[str]:
+    return [a.name for a in spec.rollup_aggs if a.fn == "first"]
+
+
+def hourly_partials(cleaned: DataFrame, spec: DatasetSpec, dominant: str = "first", extra=()) -> DataFrame:
     """Additive per-(station, hour) partials of the metric set.
 
+    With ``dominant="mode"`` there is one partial for each text value of the
+    hour, so that the most frequent value of a longer period can be found too.
+    ``extra`` adds aggregates of the caller's own.
+
     ``cleaned`` should carry the ``_hour`` column left by
     ``forward_fill(..., keep_chunk=True)`` so the aggregate reuses that
     partitioning; it is derived when absent.
     """
     if CHUNK not in cleaned.columns:
         cleaned = cleaned.withColumn(CHUNK, hour_of(TIME))
-    return cleaned.groupBy(STATION, CHUNK).agg(*_partial_aggs(spec))
-
-
-def rollups_from_partials(parts: DataFrame, spec: DatasetSpec, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """Hourly and daily rollup rows from hourly partials."""
+    if dominant == "mode" and _texts(spec):
+        values = [F.col(a.source).alias(f"_text_{a.name}") for a in spec.rollup_aggs if a.fn == "first"]
+        return cleaned.groupBy(STATION, CHUNK, *values).agg(*_partial_aggs(spec), *extra).drop(*_texts(spec))
+    return cleaned.groupBy(STATION, CHUNK).agg(*_partial_aggs(spec), *extra)
+
+
+def _merge_by_text(parts: DataFrame, spec: DatasetSpec, bucket: Column) -> DataFrame:
+    """Partials per text value merged into one row per (station, bucket) with the most frequent value, ties to the smallest."""
+    (name,) = _texts(spec)
+    value = F.col(f"_text_{name}")
+    by_value = parts.groupBy(STATION, bucket.alias("bucket"), value).agg(*_merge_aggs(spec, "mode"))
+    rank = F.when(value.isNotNull(), F.struct(-F.col("sample_count"), value))
+    return by_value.groupBy(STATION, "bucket").agg(F.min_by(value, rank).alias(name), *_merge_aggs(spec, "mode"))
+
+
+def rollups_from_partials(parts: DataFrame, spec: DatasetSpec, as_of=None, dominant: str = "first") -> tuple[DataFrame, DataFrame]:
+    """Hourly and daily rollup rows from hourly partials made with the same ``dominant``."""
+    if dominant == "mode" and _texts(spec):
+        buckets = {"hourly": F.col(CHUNK), "daily": day_of(CHUNK)}
+        hourly, daily = (_finish(_averages(_merge_by_text(parts, spec, b), spec), spec, p, as_of) for p, b in buckets.items())
+        return hourly, daily
     hourly = _finish(_averages(parts, spec).withColumnRenamed(CHUNK, "bucket"), spec, "hourly", as_of)
     daily_parts = (
         parts.withColumn("_first_at", F.col(CHUNK))
@@ -144,12 +170,6 @@ def rollup_both(cleaned: DataFrame, spec: DatasetSpec, as_of=None) -> tuple[Data
     return rollups_from_partials(hourly_partials(cleaned, spec), spec, as_of)
 
 
-def combined_rollups(cleaned: DataFrame, spec: DatasetSpec, as_of=None) -> DataFrame:
-    """Hourly and daily rollups in one relation, told apart by period_type."""
-    hourly, daily = rollup_both(cleaned, spec, as_of)
-    return hourly.unionByName(daily)
-
-
 def round_stored(column: str | Column, places: int = 2) -> Column:
     """Take a double to 15 significant digits, then round half away from zero.
 
@@ -165,6 +185,12 @@ def round_stored(column: str | Column, places: int = 2) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c).otherwise(F.coalesce(rounded, text.try_cast(T.DoubleType())))
 
 
+def rollup_columns_read(spec: DatasetSpec) -> list[str]:
+    """The readings' columns that the metric set needs."""
+    read = {a.source for a in spec.rollup_aggs} | set(KEY)
+    return [c for c in spec.columns if c in read]
+
+
 def rounded_rollup(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Round every double metric of a rollup as the stored tables do."""
     doubles = [

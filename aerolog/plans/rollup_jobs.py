@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.functions.aqi import band_score
-from aerolog.operators.cleaning import CHUNK, clean
+from aerolog.operators.cleaning import CHUNK, FILLED, clean
 from aerolog.operators.keys import day_of, hour_of, keyed_readings
 from aerolog.operators.lookups import trailing_days
-from aerolog.operators.rollups import hourly_partials, rollup, rollup_both, rollups_from_partials, rounded_rollup
+from aerolog.operators.rollups import hourly_partials, metric_aggs, rollup, rollup_both, rollup_columns_read, rollups_from_partials, rounded_rollup
 from aerolog.plans.common import raw, stored_rollups
 from aerolog.session import new_work_path, use_utc
 from aerolog.sources.readers import as_timestamp, read_table, table_path
@@ -35,12 +35,12 @@ from aerolog.sources.writers import (
     stage,
     touched_partitions,
     upsert_by_key,
-    with_day,
+    with_week,
 )
-from aerolog.specs import AIR, STATION, TIME, WEATHER, DatasetSpec
+from aerolog.specs import AIR, KEY, STATION, TIME, WEATHER, DatasetSpec
 
 ROLLUP_KEYS = ("bucket", STATION, "period_type")
-ROLLUP_PARTITIONS = ("period_type", "day")
+ROLLUP_PARTITIONS = ("period_type", "week")
 
 JOB_START = "2024-02-01T00:00:00"
 JOB_END = "2024-04-01T00:00:00"
@@ -57,7 +57,7 @@ def _now():
 
 def cleaned_rollups(spark: SparkSession, spec: DatasetSpec, data_dir: str, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Hourly and daily rollups of the whole cleaned table (unrounded)."""
-    cleaned = clean(raw(spark, spec, data_dir), spec, keep_chunk=True)
+    cleaned = clean(raw(spark, spec, data_dir), spec, keep_chunk=True, columns=rollup_columns_read(spec))
     return rollup_both(cleaned, spec, as_of or _now())
 
 
@@ -77,20 +77,29 @@ def air_daily_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return cleaned_rollups(spark, AIR, data_dir, as_of)[1]
 
 
+def hub_skew_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather rollups of every station with ``filled_count``: how many of the hour's values the fill supplied.
+
+    A station that sends a large share of all readings is spread by hour, as
+    in all cleaning jobs.
+    """
+    cleaned = clean(raw(spark, WEATHER, data_dir), WEATHER, keep_chunk=True, count_filled=True)
+    hourly = cleaned.groupBy(F.col(CHUNK).alias("bucket"), STATION).agg(*metric_aggs(WEATHER), F.sum(FILLED).alias("filled_count"))
+    return hourly.select("bucket", STATION, *[a.name for a in WEATHER.rollup_aggs], "sample_count", "filled_count")
+
+
 def daily_temperature_trend(spark: SparkSession, data_dir: str, as_of=TREND_AS_OF, days: int = 7) -> DataFrame:
     """Each station's daily temperature over the last ``days`` days, from raw readings.
 
     The whole table is cleaned (so the fill sees every earlier row); only the
     days at or after the cutoff are rolled up.
     """
-    cleaned = clean(raw(spark, WEATHER, data_dir), WEATHER, keep_chunk=True)
+    cleaned = clean(raw(spark, WEATHER, data_dir), WEATHER, columns=[*KEY, "temperature"])
     cutoff = as_timestamp(as_of) - F.make_dt_interval(F.lit(days))
-    recent = cleaned.where(day_of(TIME) >= cutoff)
-    _, daily = rollup_both(recent, WEATHER, as_of)
-    out = daily.select(
-        F.col("bucket").alias("date"), STATION, "avg_temperature", "min_temperature", "max_temperature"
+    daily = cleaned.groupBy(day_of(TIME).alias("date"), STATION).agg(
+        F.avg("temperature").alias("avg_temperature"), F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature")
     )
-    return out.orderBy("date", STATION)
+    return daily.where(F.col("date") >= cutoff).orderBy("date", STATION)
 
 
 def air_daily_rollup_rescored(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -120,40 +129,41 @@ class RunCounts:
         return self.hourly_count + self.daily_count
 
 
-def stage_rollups(spark: SparkSession, spec: DatasetSpec, readings: DataFrame, as_of) -> tuple[DataFrame, RunCounts]:
+def stage_rollups(spark: SparkSession, spec: DatasetSpec, readings: DataFrame, as_of, dominant: str = "first") -> tuple[DataFrame, RunCounts]:
     """Clean and aggregate ``readings`` (with order columns); stage the new rollup rows.
 
     Returns the new rows (hourly and daily, stored column order plus
-    ``day``, derived from the staged partials) and the run counts, all from
+    ``week``, derived from the staged partials) and the run counts, all from
     one pass over the readings.
     """
     seen = Observation(f"raw_{spec.name}")
     observed = readings.observe(seen, F.count(F.lit(1)).alias("raw_count"))
-    parts = hourly_partials(clean(observed, spec, keep_chunk=True), spec)
+    cleaned = clean(observed, spec, keep_chunk=True, columns=rollup_columns_read(spec))
+    parts = hourly_partials(cleaned, spec, dominant)
     staged_parts = stage(parts, spark, f"partials-{spec.name}")
-    # One staged partial row is one hourly rollup row; days are distinct
-    # (station, day) pairs; the cleaned rows are the sum of sample counts.
+    # Hours and days are distinct (station, hour) and (station, day) pairs;
+    # the cleaned rows are the sum of sample counts.
     counts = staged_parts.agg(
-        F.count(F.lit(1)).alias("hourly"),
+        F.count_distinct(F.col(STATION), F.col(CHUNK)).alias("hourly"),
         F.count_distinct(F.col(STATION), day_of(CHUNK)).alias("daily"),
         F.sum("sample_count").alias("clean"),
     ).first()
     # A plan that turns out to be empty may be cut short before it observes anything.
     raw_count = int(seen.get["raw_count"]) if counts["hourly"] else readings.count()
-    hourly, daily = rollups_from_partials(staged_parts, spec, as_of)
+    hourly, daily = rollups_from_partials(staged_parts, spec, as_of, dominant)
     # The rows are cheap to derive again from the staged partials, so the
     # upsert reads them from there instead of from another staged copy.
-    new_rows = with_day(hourly.unionByName(daily), "bucket")
+    new_rows = with_week(hourly.unionByName(daily), "bucket")
     return new_rows, RunCounts(raw_count, int(counts["clean"] or 0), int(counts["hourly"]), int(counts["daily"]))
 
 
 def seed_rollup_store(spark: SparkSession, spec: DatasetSpec, data_dir: str, target: str) -> None:
-    """Lay the stored rollup table out as a (period_type, day)-partitioned store."""
-    append(with_day(stored_rollups(spark, spec, data_dir), "bucket"), spec.rollup_columns + ["day"], target, ROLLUP_PARTITIONS)
+    """Lay the stored rollup table out as a (period_type, week)-partitioned store."""
+    append(with_week(stored_rollups(spark, spec, data_dir), "bucket"), spec.rollup_columns + ["week"], target, ROLLUP_PARTITIONS)
 
 
 def rollup_store_schema(spec: DatasetSpec) -> T.StructType:
-    return T.StructType(list(spec.rollup_schema.fields) + [T.StructField("day", T.DateType(), True)])
+    return T.StructType(list(spec.rollup_schema.fields) + [T.StructField("week", T.DateType(), True)])
 
 
 def run_rollup_job(
@@ -164,16 +174,18 @@ def run_rollup_job(
     start=JOB_START,
     end=JOB_END,
     as_of=None,
+    dominant: str = "first",
 ) -> RunCounts:
     """Clean readings in ``[start, end)``, roll up both periods, upsert by key into ``target``.
 
     Bounds should be whole UTC days: the job owns every bucket of its range.
     Empty input writes nothing; a rerun replaces the same keys with the same
-    values (only processed_at changes).
+    values (only processed_at changes).  ``dominant`` says how a text column is
+    summarised (see :func:`aerolog.operators.rollups.rollup`).
     """
     use_utc(spark)
     as_of = as_of or _now()
-    new_rows, counts = stage_rollups(spark, spec, raw(spark, spec, data_dir, start, end), as_of)
+    new_rows, counts = stage_rollups(spark, spec, raw(spark, spec, data_dir, start, end), as_of, dominant)
     if counts.total_count > 0:
         upsert_by_key(spark, new_rows, target, ROLLUP_KEYS, ROLLUP_PARTITIONS, rollup_store_schema(spec))
     return counts
@@ -183,7 +195,7 @@ WRITE_MODES = ("append", "ignore", "replace")
 
 
 def write_rollups(spark: SparkSession, rows: DataFrame, spec: DatasetSpec, target: str, mode: str = "replace") -> DataFrame:
-    """Write rollup rows to a (period_type, day)-partitioned rollup store.
+    """Write rollup rows to a (period_type, week)-partitioned rollup store.
 
     ``append`` adds the rows as given; ``ignore`` adds only keys not stored
     yet (stored rows win, as a backfill needs); ``replace`` lets new rows
@@ -193,8 +205,8 @@ def write_rollups(spark: SparkSession, rows: DataFrame, spec: DatasetSpec, targe
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    columns = spec.rollup_columns + ["day"]
-    staged = stage(with_day(rows.select(*spec.rollup_columns), "bucket").select(*columns), spark,
+    columns = spec.rollup_columns + ["week"]
+    staged = stage(with_week(rows.select(*spec.rollup_columns), "bucket").select(*columns), spark,
                    f"rollups-{spec.name}", rollup_store_schema(spec))
     if mode == "replace":
         upsert_by_key(spark, staged, target, ROLLUP_KEYS, ROLLUP_PARTITIONS, rollup_store_schema(spec))
@@ -213,11 +225,11 @@ def read_rollup_store(spark: SparkSession, spec: DatasetSpec, target: str) -> Da
     return read_table(spark, target, rollup_store_schema(spec)).select(*spec.rollup_columns)
 
 
-def rollup_job(spark: SparkSession, spec: DatasetSpec, data_dir: str, start=JOB_START, end=JOB_END, as_of=None) -> DataFrame:
+def rollup_job(spark: SparkSession, spec: DatasetSpec, data_dir: str, start=JOB_START, end=JOB_END, as_of=None, dominant: str = "first") -> DataFrame:
     """The stored rollups after one upserting run over ``[start, end)``."""
     target = new_work_path(spark, f"rollup-store-{spec.name}")
     seed_rollup_store(spark, spec, data_dir, target)
-    run_rollup_job(spark, spec, data_dir, target, start, end, as_of)
+    run_rollup_job(spark, spec, data_dir, target, start, end, as_of, dominant)
     return read_rollup_store(spark, spec, target)
 
 
@@ -229,6 +241,11 @@ def rollup_air_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_job(spark, AIR, data_dir)
 
 
+def air_rollup_job_fixed_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air rollup job with a fixed run time and the most frequent dominant pollutant, so every run gives the same table."""
+    return rollup_job(spark, AIR, data_dir, as_of=JOB_END, dominant="mode")
+
+
 RUN_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("raw_count", T.LongType(), False),

@@ -110,13 +110,16 @@ def quarantine_path(store: str) -> str:
     return store.rstrip("/") + "-quarantine"
 
 
-def load_readings(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str) -> DataFrame:
-    """Load landed readings into the store; returns the rejected rows.
+def with_defaults(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add the columns that ``df`` lacks: the table's default where it has one, else null."""
+    missing = [f for f in spec.schema.fields if f.name not in df.columns]
+    return df.withColumns({f.name: F.lit(spec.defaults.get(f.name)).cast(f.dataType) for f in missing})
+
 
-    Rejected rows are kept with their reasons in a table beside the store
-    (:func:`quarantine_path`), once for each place in the landed files.
-    Accepted rows are stored exactly as read.  Only keys not stored yet are
-    inserted; the stored keys are read for the batch's day partitions only.
+def _absent(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows whose key is not stored yet, with their ``day``, and the rejected rows.
+
+    The stored keys are read for the batch's day partitions only.
     """
     accepted, rejected = conform(df, spec)
     fresh = with_day(accepted.drop(*ORDER), TIME)
@@ -127,28 +130,62 @@ def load_readings(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store:
         days = touched_partitions(df.where(valid_key()).select(F.to_date(F.col(TIME)).alias(DAY)), [DAY])
         stored_keys = prune_to(stored, [DAY], days).select(*KEY)
         fresh = fresh.join(stored_keys, list(KEY), "left_anti")
-    _clustered(fresh.select(*spec.columns, DAY)).write.mode("append").partitionBy(DAY).parquet(store)
+    return fresh.select(*spec.columns, DAY), rejected
+
+
+def _write_load(spark: SparkSession, fresh: DataFrame, rejected: DataFrame, spec: DatasetSpec, store: str) -> None:
+    """Add ``fresh`` to the store, and the rejected rows to the table beside it, once for each place in the landed files."""
+    _clustered(fresh).write.mode("append").option("compression", "snappy").partitionBy(DAY).parquet(store)
     kept = rejected.select(*spec.columns, "reasons", *ORDER)
     beside = quarantine_path(store)
     if path_exists(spark, beside):
         known = spark.read.schema(kept.schema).parquet(beside).select(*ORDER)
         kept = kept.join(known, list(ORDER), "left_anti").select(*kept.columns)
     kept.write.mode("append").parquet(beside)
+
+
+def load_readings(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str) -> DataFrame:
+    """Load landed readings into the store exactly as read; returns the rejected rows.
+
+    Only keys not stored yet are added.  Rejected rows are kept with their
+    reasons in a table beside the store (:func:`quarantine_path`).
+    """
+    fresh, rejected = _absent(spark, df, spec, store)
+    _write_load(spark, fresh, rejected, spec, store)
     return rejected.select(*spec.columns, "reasons")
 
 
+def load_finished(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str, finish) -> DataFrame:
+    """Load landed readings as :func:`load_readings` does, but store what ``finish`` makes of them; returns the added rows."""
+    fresh, rejected = _absent(spark, df, spec, store)
+    finished = stage(finish(fresh).select(*spec.columns, DAY), spark, f"added-{spec.name}", store_schema(spec))
+    _write_load(spark, finished, rejected, spec, store)
+    return finished.select(*spec.columns)
+
+
+def with_defaults(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add the columns that ``df`` lacks: the table's default where it has one, else null."""
+    missing = [f for f in spec.schema.fields if f.name not in df.columns]
+    return df.withColumns({f.name: F.lit(spec.defaults.get(f.name)).cast(f.dataType) for f in missing})
+
+
 def compact(spark: SparkSession, spec: DatasetSpec, store: str, as_of, older_than_days: int = 7) -> None:
     """Rewrite day partitions older than ``as_of - older_than_days`` compactly.
 
-    The old partitions are read (partition-pruned), range-clustered by
-    station, sorted newest first and zstd-compressed, staged in the
-    checkpoint folder, then swapped in by dynamic partition overwrite.
-    Newer partitions are never touched and no row changes.
+    The old partitions are range-clustered by station, sorted newest first and
+    compressed with zstd, then swapped in by dynamic partition overwrite.
+    Newer partitions are never touched and no row changes.  Loads write snappy
+    files, so a day that holds only zstd files has had no rows added since it
+    was compacted, and is left as it is.
     """
     cutoff = F.to_date(as_timestamp(as_of) - F.make_dt_interval(F.lit(older_than_days)))
     stored = spark.read.schema(store_schema(spec)).parquet(store)
     old = stored.where(F.col(DAY) < cutoff)
-    staged = stage(_clustered(old), spark, "compact", store_schema(spec))
+    days = touched_partitions(old.where(~F.col("_metadata.file_name").endswith(".zstd.parquet")), [DAY])
+    if not days:
+        return
+    # A plain copy in the work folder: the store cannot be read while its partitions are replaced.
+    staged = stage(prune_to(old, [DAY], days), spark, "compact", store_schema(spec))
     (
         _clustered(staged)
         .write.mode("overwrite")

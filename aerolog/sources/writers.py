@@ -139,3 +139,9 @@ def upsert_by_key(
 def with_day(df: DataFrame, column: str, name: str = "day") -> DataFrame:
     """Add the UTC calendar day of ``column`` as a date partition column."""
     return df.withColumn(name, F.to_date(F.col(column)))
+
+
+def with_week(df: DataFrame, column: str, name: str = "week") -> DataFrame:
+    """Add the first day of the 7-day span of ``column`` (UTC, counted from 1970-01-01) as a date partition column."""
+    day = F.to_date(F.col(column))
+    return df.withColumn(name, F.date_sub(day, F.pmod(F.unix_date(day), F.lit(7))))
