@@ -10,8 +10,6 @@ station's rows collapse per task instead of meeting in one reducer.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,7 +126,3 @@ def trends(rollups: DataFrame, metrics, as_of, days: int = 7, location_id=None)
 def station_list(df: DataFrame) -> DataFrame:
     """Sorted distinct station ids."""
     return df.select(STATION).distinct().orderBy(STATION)
-
-
-def page_count(total: int, per_page: int) -> int:
-    return 0 if total == 0 else math.ceil(total / per_page)

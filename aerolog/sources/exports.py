@@ -1,11 +1,9 @@
 """Exports of filtered history: CSV with labelled columns and JSON lines.
 
-Both exports sort in parallel (range-partitioned sort, newest first).  A CSV
-download is one file: the sorted partitions are streamed in order into a
-single writer task, which holds one row at a time, so memory stays flat
-however many rows match.  For bulk exports ``single_file=False`` writes the
-sorted ranges as ordered part files from every task in parallel, as the JSON
-lines export always does.
+Rows are written newest first.  A CSV download is one file, so one task sorts
+and writes it; the sort spills to disk, so memory stays flat however many rows
+match.  Bulk exports (``single_file=False``) sort in parallel and write the
+sorted ranges as ordered part files, as the JSON lines export always does.
 """
 
 from __future__ import annotations
@@ -37,7 +35,7 @@ def _csv_cells(df: DataFrame, spec: DatasetSpec) -> list:
     return cells
 
 
-def csv_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+def csv_frame(df: DataFrame, spec: DatasetSpec, single_file: bool = False) -> DataFrame:
     """The export's text cells, the header row first, then the rows newest first.
 
     The header travels as the first data row (sort key 0), so it lands at the
@@ -54,7 +52,9 @@ def csv_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
         F.lit(None).cast(T.StringType()).alias("_s"),
         *[F.lit(h).alias(h) for h in headers],
     )
-    ordered = head.unionByName(rows).orderBy(F.col("_part"), F.col("_t").desc(), F.col("_s").asc())
+    order = [F.col("_part"), F.col("_t").desc(), F.col("_s").asc()]
+    everything = head.unionByName(rows)
+    ordered = everything.repartition(1).sortWithinPartitions(*order) if single_file else everything.orderBy(*order)
     # Headers such as "PM2.5" hold dots, so they are quoted as column names.
     return ordered.select(*[F.col(f"`{h}`") for h in headers])
 
@@ -63,16 +63,12 @@ def export_csv(df: DataFrame, spec: DatasetSpec, path: str, single_file: bool =
     """Write every row of ``df`` as CSV with one header line; returns the folder.
 
     Null is an empty field; a field holding a comma, quote or line break is
-    quoted, with quotes doubled.  With ``single_file`` (a download) the
-    range-sorted partitions stream in order into one writer task; otherwise
-    every task writes its sorted range as its own part file, and the parts in
+    quoted, with quotes doubled.  With ``single_file`` (a download) one
+    task sorts and writes everything; otherwise every task writes its sorted range as its own part file, and the parts in
     name order form the file (the header heads the first part).
     """
-    frame = csv_frame(df, spec)
-    if single_file:
-        frame = frame.coalesce(1)
     (
-        frame.write.mode("errorifexists")
+        csv_frame(df, spec, single_file).write.mode("errorifexists")
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')

@@ -90,18 +90,6 @@ def scan_readings(
     return df if cond is None else df.where(cond)
 
 
-def scan_weather(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
-    from aerolog.specs import WEATHER
-
-    return scan_readings(spark, WEATHER, source, start, end)
-
-
-def scan_air(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
-    from aerolog.specs import AIR
-
-    return scan_readings(spark, AIR, source, start, end)
-
-
 def read_rollups(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFrame:
     return read_table(spark, path, spec.rollup_schema).select(*spec.rollup_columns)
 

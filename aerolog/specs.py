@@ -50,10 +50,6 @@ class DatasetSpec:
     def columns(self) -> list:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def metric_columns(self) -> list:
-        return [c for c in self.columns if c not in KEY]
-
     @property
     def rollup_schema(self) -> T.StructType:
         fields = [

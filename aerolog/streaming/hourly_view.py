@@ -14,18 +14,14 @@ earlier batches, the maxima of earlier chunks of the batch (a small table of
 one row per million rows), and a running maximum inside the row's chunk.
 That is exact and parallel, and the result does not depend on batch sizes.
 
-State lives beside the view, written by batch id so a replayed batch
-overwrites its own output instead of adding to it:
-
-* ``keys/batch=N/day=D`` -- counted keys; only days inside the allowance
-  are read back, so the state read per batch is bounded by two days of keys;
-* ``sums/day=D/batch=N`` -- cumulative per-bucket partial sums of day D
-  after batch N: the latest earlier sums of that day plus batch N's own, so
-  each batch reads one set of sums per day it touches;
-* ``progress/batch=N`` -- the greatest timestamp after batch N and the days
-  it touched, written last, marking the batch as applied;
-* ``view/day=D`` -- the view, rewritten for the days a batch touched from
-  their cumulative sums.
+State lives beside the view, in two folders used in turn (see
+:mod:`aerolog.streaming.state`), and holds only what a later row can still
+change:
+
+* ``keys`` -- counted keys inside the allowance;
+* ``sums`` -- partial sums per bucket of the days inside the allowance, and of
+  those the last batch touched;
+* ``view/day=D`` -- the view, rewritten for the days a batch touched.
 """
 
 from __future__ import annotations
@@ -37,9 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.operators.keys import dedup_first, hour_of, valid_key
-from aerolog.sources.writers import path_exists, rebalanced
+from aerolog.sources.writers import path_exists, replace_partitions
 from aerolog.specs import KEY, STATION, TIME, DatasetSpec
 from aerolog.streaming.source import read_stream
+from aerolog.streaming.state import last_applied, mark_applied, next_folder
 
 ALLOWANCE = dt.timedelta(days=2)
 CHUNK_ROWS = 1_000_000
@@ -108,29 +105,17 @@ def _partial_columns(spec: DatasetSpec) -> list:
 
 
 def _sums_schema(spec: DatasetSpec) -> T.StructType:
-    """Declared schema of the cumulative partial sums, partition columns last."""
+    """Declared schema of the partial sums."""
     fields = [T.StructField("bucket", T.TimestampType(), True), T.StructField(STATION, T.StringType(), True)]
     for a in spec.view_aggs:
         if a.fn == "avg":
             fields += [T.StructField(f"_s_{a.name}", T.DoubleType(), True), T.StructField(f"_n_{a.name}", T.LongType(), True)]
         else:
             fields.append(T.StructField(a.name, spec.schema[a.source].dataType, True))
-    fields += [
-        T.StructField("sample_count", T.LongType(), True),
-        T.StructField("day", T.DateType(), True),
-        T.StructField("batch", T.LongType(), True),
-    ]
+    fields += [T.StructField("sample_count", T.LongType(), True), T.StructField("day", T.DateType(), True)]
     return T.StructType(fields)
 
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("max_ts", T.TimestampType(), True),
-        T.StructField("days", T.ArrayType(T.DateType()), True),
-    ]
-)
-
-
 class HourlyViewSink:
     """foreachBatch sink that applies one micro-batch to the view and its state."""
 
@@ -140,92 +125,42 @@ class HourlyViewSink:
         self.target = target.rstrip("/")
         self.allowance = allowance
 
-    def _path(self, part: str) -> str:
-        return f"{self.target}/{part}"
-
-    def _prior_max(self, batch_id: int):
-        if not path_exists(self.spark, self._path("progress")):
-            return None
-        progress = self.spark.read.schema("max_ts timestamp, batch long").parquet(self._path("progress"))
-        return progress.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
-
-    def _earlier_sums(self, batch_id: int, days) -> DataFrame | None:
-        """Cumulative sums of ``days`` as left by the latest earlier batch touching each."""
-        if not path_exists(self.spark, self._path("progress")):
-            return None
-        progress = self.spark.read.schema("max_ts timestamp, days array<date>, batch long").parquet(self._path("progress"))
-        last = (
-            progress.where(F.col("batch") < batch_id)
-            .select(F.explode("days").alias("day"), "batch")
-            .where(F.col("day").isin(days))
-            .groupBy("day")
-            .agg(F.max("batch").alias("batch"))
-            .collect()
-        )
-        if not last:
-            return None
-        which = None
-        for row in last:
-            one = (F.col("day") == F.lit(row["day"])) & (F.col("batch") == F.lit(row["batch"]))
-            which = one if which is None else which | one
-        sums = self.spark.read.schema(_sums_schema(self.spec)).parquet(self._path("sums"))
-        return sums.where(which).select(*_partial_columns(self.spec))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, spec = self.spark, self.spec
-        if path_exists(spark, self._path(f"progress/batch={batch_id}")):
+        last = last_applied(spark, self.target)
+        if last is not None and last.batch >= batch_id:
             return
-        prior_max = self._prior_max(batch_id)
-        counted = counted_rows(batch, prior_max, self.allowance)
-        first = dedup_first(counted)
-        if prior_max is not None and path_exists(spark, self._path("keys")):
-            low_day = F.to_date(F.lit(prior_max).cast(T.TimestampType()) - _allowance(self.allowance))
-            seen = (
-                spark.read.schema("timestamp timestamp, location_id string, batch long, day date")
-                .parquet(self._path("keys"))
-                .where((F.col("batch") < batch_id) & (F.col("day") >= low_day))
-                .select(*KEY)
-            )
+        folder = next_folder(self.target, last)
+        first = dedup_first(counted_rows(batch, last and last.newest, self.allowance))
+        if last is not None:
+            seen = spark.read.schema("timestamp timestamp, location_id string").parquet(f"{last.folder}/keys")
             first = first.join(seen, list(KEY), "left_anti")
-        fresh = first.select(*spec.columns).withColumn("day", F.to_date(F.col(TIME))).withColumn("batch", F.lit(batch_id).cast("long"))
-        fresh = fresh.persist()
+        fresh = first.select(*spec.columns).withColumn("day", F.to_date(TIME)).persist()
         try:
-            (rebalanced(fresh.select(*KEY, "batch", "day"), ["day"]).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(self._path("keys")))
             # The days touched (a short list) and the newest kept timestamp.  The
             # newest valid timestamp of the batch is never late and, when it is
             # newer than every earlier batch, its key cannot be stored yet, so
             # the kept rows carry it; no second pass over the batch is needed.
             summary = fresh.agg(F.max(TIME).alias("newest"), F.collect_set("day").alias("days")).first()
-            touched, newest = sorted(summary["days"]), summary["newest"]
-            if touched:
-                # Cumulative sums of each touched day: the latest earlier sums of
-                # that day plus this batch's own, so a day's view is always made
-                # from one set of sums however many batches have touched it.
-                parts = _partials(fresh, spec).select(*_partial_columns(spec))
-                earlier = self._earlier_sums(batch_id, touched)
-                combined = parts if earlier is None else parts.unionByName(earlier)
-                sums = (
-                    _merge_partials(combined, spec)
-                    .withColumn("day", F.to_date("bucket"))
-                    .withColumn("batch", F.lit(batch_id).cast("long"))
-                )
-                (rebalanced(sums, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("day", "batch").parquet(self._path("sums")))
+            touched = sorted(summary["days"])
+            newest = max((m for m in (last and last.newest, summary["newest"]) if m is not None), default=None)
+            oldest = F.lit(newest).cast(T.TimestampType()) - _allowance(self.allowance)  # later rows before it are too late
+
+            keys, sums = fresh.select(*KEY), _partials(fresh, spec).select(*_partial_columns(spec))
+            if last is not None:
+                keys = keys.unionByName(seen)
+                earlier = spark.read.schema(_sums_schema(spec)).parquet(f"{last.folder}/sums")
+                sums = sums.unionByName(earlier.select(*_partial_columns(spec)))
+            keys.where(F.col(TIME) >= oldest).write.mode("overwrite").parquet(f"{folder}/keys")
+            sums = _merge_partials(sums, spec).withColumn("day", F.to_date("bucket"))
+            sums.where((F.col("day") >= F.to_date(oldest)) | F.col("day").isin(touched)).write.mode("overwrite").parquet(f"{folder}/sums")
         finally:
             fresh.unpersist()
         if touched:
-            current = (
-                spark.read.schema(_sums_schema(spec)).parquet(self._path("sums"))
-                .where(F.col("day").isin(touched) & (F.col("batch") == F.lit(batch_id)))
-            )
+            current = spark.read.schema(_sums_schema(spec)).parquet(f"{folder}/sums").where(F.col("day").isin(touched))
             view = _finish_view(current, spec).withColumn("day", F.to_date("bucket"))
-            (rebalanced(view, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(self._path("view")))
-        new_max = max([m for m in (prior_max, newest) if m is not None], default=None)
-        spark.createDataFrame([(new_max, touched)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-            self._path(f"progress/batch={batch_id}")
-        )
+            replace_partitions(spark, view, f"{self.target}/view", ["day"])
+        mark_applied(spark, folder, batch_id, newest)
 
 
 def start_hourly_view_stream(

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.operators.keys import ORDER, valid_key
-from aerolog.sources.writers import path_exists
 from aerolog.specs import STATION, TIME, DatasetSpec
 from aerolog.streaming.source import read_stream
+from aerolog.streaming.state import last_applied, mark_applied, next_folder
 
 
 def _rank() -> Column:
@@ -40,38 +40,25 @@ def newest_per_station(rows: DataFrame) -> DataFrame:
     return picked.select(STATION, *[F.col("_r")[c].alias(c) for c in rest])
 
 
-def _applied_batch(spark: SparkSession, target: str, before: int | None = None) -> int | None:
-    """The newest batch whose snapshot is complete (optionally before ``before``)."""
-    progress = f"{target.rstrip('/')}/progress"
-    if not path_exists(spark, progress):
-        return None
-    done = spark.read.schema("applied boolean, batch long").parquet(progress)
-    if before is not None:
-        done = done.where(F.col("batch") < before)
-    return done.agg(F.max("batch")).first()[0]
-
-
-def _snapshot(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/snapshots/batch={batch_id}"
-
-
 def merge_latest(spark: SparkSession, spec: DatasetSpec, changed: DataFrame, target: str, batch_id: int) -> None:
     """Merge changed stations into the target by the newest-first rule.
 
-    Each batch writes a new snapshot, then marks it applied.  The previous
-    snapshot is never overwritten, so a batch lost halfway (even during its
-    write) is replayed from the last applied snapshot and gives the same
-    result.
+    The snapshot after the last applied batch is read from one folder and the
+    new one written to the other (see :mod:`aerolog.streaming.state`), so a
+    batch lost halfway is replayed from the last applied snapshot and gives
+    the same result.
     """
+    last = last_applied(spark, target)
+    if last is not None and last.batch >= batch_id:
+        return
     cols = spec.columns + list(ORDER)
     changed = changed.select(*cols)
-    prior = _applied_batch(spark, target, before=batch_id)
-    if prior is not None:
-        stored = spark.read.schema(_target_schema(spec)).parquet(_snapshot(target, prior)).select(*cols)
+    if last is not None:
+        stored = spark.read.schema(_target_schema(spec)).parquet(f"{last.folder}/stations").select(*cols)
         changed = newest_per_station(stored.unionByName(changed)).select(*cols)
-    changed.write.mode("overwrite").parquet(_snapshot(target, batch_id))
-    marker = spark.createDataFrame([(True,)], "applied boolean")
-    marker.write.mode("overwrite").parquet(f"{target.rstrip('/')}/progress/batch={batch_id}")
+    folder = next_folder(target, last)
+    changed.write.mode("overwrite").parquet(f"{folder}/stations")
+    mark_applied(spark, folder, batch_id)
 
 
 def start_latest_stream(
@@ -97,9 +84,12 @@ def start_latest_stream(
 
 
 def read_latest(spark: SparkSession, spec: DatasetSpec, target: str) -> DataFrame:
-    """The newest applied snapshot, ordered by station (empty before the first batch)."""
-    applied = _applied_batch(spark, target)
-    if applied is None:
+    """The newest applied snapshot, ordered by station (empty before the first batch).
+
+    Read it before the stream applies two more batches, or ask again then.
+    """
+    last = last_applied(spark, target)
+    if last is None:
         return spark.createDataFrame([], spec.schema)
-    snapshot = spark.read.schema(_target_schema(spec)).parquet(_snapshot(target, applied))
+    snapshot = spark.read.schema(_target_schema(spec)).parquet(f"{last.folder}/stations")
     return snapshot.select(*spec.columns).orderBy(STATION)
