@@ -163,12 +163,6 @@ def load_finished(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store:
     return finished.select(*spec.columns)
 
 
-def with_defaults(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Add the columns that ``df`` lacks: the table's default where it has one, else null."""
-    missing = [f for f in spec.schema.fields if f.name not in df.columns]
-    return df.withColumns({f.name: F.lit(spec.defaults.get(f.name)).cast(f.dataType) for f in missing})
-
-
 def compact(spark: SparkSession, spec: DatasetSpec, store: str, as_of, older_than_days: int = 7) -> None:
     """Rewrite day partitions older than ``as_of - older_than_days`` compactly.
 
