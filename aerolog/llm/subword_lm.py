@@ -123,6 +123,19 @@ def starting_weights(pieces: int) -> np.ndarray:
     return np.log(chances / chances.sum())
 
 
+def log_repeats(weight, n, log=np.log):
+    """Natural log of ``(weight + 1)(weight + 2)...(weight + n - 1)``: what ``n - 1`` repetitions add to a word of this weight.
+
+    Takes numbers, arrays or, with ``log=F.log``, Columns.  A difference of two log gamma values, by Stirling's series.
+    """
+
+    def log_gamma(z):  # without its constant; z is 1 or more
+        y = z + 4
+        return (y - 0.5) * log(y) - y + 1 / (12 * y) - 1 / (360 * y * y * y) - log(z * (z + 1) * (z + 2) * (z + 3))
+
+    return log_gamma(weight + n) - log_gamma(weight + 1)
+
+
 def tokens_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case."""
     return (text or "").encode().lower().split()
@@ -180,7 +193,7 @@ def _fitted_weights(words: DataFrame, names: list[str], pieces: list[bytes]) ->
     return np.log(used / used.sum(axis=1, keepdims=True))
 
 
-def document_scores(docs: DataFrame, vocabulary: str, held_out, most_groups: int = 8) -> DataFrame:
+def document_scores(docs: DataFrame, vocabulary: str, held_out, most_groups: int = 8, own_words: float = 3000.0) -> DataFrame:
     """Score every document (``doc_id``, ``text``, ``lang``) under a subword lattice model.
 
     A word's probability sums over all its segmentations into the pieces of
@@ -190,8 +203,10 @@ def document_scores(docs: DataFrame, vocabulary: str, held_out, most_groups: int
     counts are kept apart for the ``most_groups - 1`` most common languages of
     the training documents and for the rest, and a text's probability is the
     average over these groups; the language of the text that is scored is not
-    used.  ``held_out`` is a Column
-    that is true for documents the model must not learn from.
+    used.  Within a text words come back: after ``n`` words, the next is drawn
+    from these ``n`` with weight ``n`` and from the model with weight
+    ``own_words`` (a Polya urn, whose total does not depend on the order).
+    ``held_out`` is a Column that is true for documents the model must not learn from.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` (add-one unigram words) and
@@ -252,7 +267,7 @@ def document_scores(docs: DataFrame, vocabulary: str, held_out, most_groups: int
         places, known = model.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            out = {name: [] for name in ("row", "doc_id", "held_out", "word", "n", "sums")}
+            out = {name: [] for name in ("row", "doc_id", "held_out", "word", "n", "kinds", "sums")}
             for doc_id, text, held in zip(*batch.columns):
                 row += 1
                 tokens = tokens_of(text.as_py())
@@ -262,7 +277,11 @@ def document_scores(docs: DataFrame, vocabulary: str, held_out, most_groups: int
                 used = np.array(at)
                 times = np.fromiter(found.values(), np.int64, len(found))
                 rare = [w for w, i in zip(found, at) if i < 0]
-                out["sums"] += [times[used >= 0] @ known[used[used >= 0]], *[None] * len(rare)]
+                mine, n = known[used[used >= 0]], times[used >= 0]
+                sums = np.concatenate((n @ mine[:, :2], mine[:, 2:].sum(axis=0)))
+                sums[2:] += log_repeats(own_words * np.exp(mine[n > 1, 2:]), n[n > 1, None]).sum(axis=0)
+                out["sums"] += [sums, *[None] * len(rare)]
+                out["kinds"] += [len(found), *[None] * len(rare)]
                 out["n"] += [len(tokens) + 1, *times[used < 0].tolist()]
                 out["word"] += [START + str(row).encode(), *rare]  # a key of its own, which no word has
                 out["doc_id"] += [doc_id.as_py(), *[None] * len(rare)]
@@ -273,15 +292,17 @@ def document_scores(docs: DataFrame, vocabulary: str, held_out, most_groups: int
                     out = {name: [] for name in out}
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("word", pa.string()), ("n", pa.int64()), ("sums", pa.list_(pa.float64()))])
-    found = docs.select("doc_id", "text", "held_out").mapInArrow(look_up, "row long, doc_id long, held_out boolean, word string, n long, sums array<double>")
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("word", pa.string()), ("n", pa.int64()), ("kinds", pa.int64()), ("sums", pa.list_(pa.float64()))])
+    found = docs.select("doc_id", "text", "held_out").mapInArrow(look_up, "row long, doc_id long, held_out boolean, word string, n long, kinds long, sums array<double>")
     joined = found.join(scored.filter(~is_frequent).drop("seen"), "word", "left")
     own = F.col("sums").isNotNull()
-    sums = [F.sum(F.when(own, F.col("sums")[i]).otherwise(F.col("n") * F.col(v))).alias(v) for i, v in enumerate(values)]
-    by_text = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max(F.when(own, F.col("n"))).alias("n_tokens"), *sums)
+    here = [F.col("n") * F.col(v) if v in ("known", "base") else F.col(v) + log_repeats(own_words * F.exp(v), F.col("n"), F.log) for v in values]
+    sums = [F.sum(F.when(own, F.col("sums")[i]).otherwise(h)).alias(v) for i, (v, h) in enumerate(zip(values, here))]
+    by_text = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max(F.when(own, F.col("n"))).alias("n_tokens"), F.max("kinds").alias("kinds"), *sums)
     parts = [F.col(f"l{k}") + float(c) for k, c in enumerate(mix)]
     best = F.greatest(*parts) if len(parts) > 1 else parts[0]
-    score = (best + F.log(sum(F.exp(p - best) for p in parts))) / float(np.log(10))
+    urn = (F.col("kinds") - 1) * float(np.log(own_words)) - log_repeats(F.lit(own_words), F.col("n_tokens"), F.log)
+    score = (best + F.log(sum(F.exp(p - best) for p in parts)) + urn) / float(np.log(10))
     return by_text.select(
         "doc_id", "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), score.alias("score"),
