@@ -9,6 +9,8 @@ from aerolog.session import new_work_path
 
 #: White space between words, as a Java and Python character class: space and \t to \r.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
+#: Column that tells rows apart where ids may be null or repeated.
+ROW_KEY = "_row_key"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +29,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with ``ROW_KEY``: a number of each row's own, whatever ids the rows have or lack.
+
+    It joins the place of the row's file among all files, by path, to the row's
+    place in the file, so every read of the same files gives the same numbers.
+    """
+    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    files = files.withColumn("_place", F.row_number().over(Window.orderBy("_file")).cast("long"))  # one row per file
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    key = F.shiftleft("_place", 40) + F.col("_row")
+    return placed.join(F.broadcast(files), "_file").withColumn(ROW_KEY, key).drop("_file", "_row", "_place")
+
+
 def clear_names(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without columns that clash with the ones an operator adds."""
     taken = {n.lower() for n in names}

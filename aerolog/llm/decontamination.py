@@ -107,10 +107,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 8, least_ru
     )
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = stage(contaminated(docs, benchmark, **options).select("doc_id").distinct(), "contaminated")
-    return docs.join(small_enough(found), "doc_id", "left_anti")
+def decontaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """``docs`` (unique ``key``) without the documents that hold a benchmark item."""
+    found = contaminated(docs.select(F.col(key).alias("doc_id"), "text"), benchmark, **options)
+    found = stage(found.select(F.col("doc_id").alias(key)).distinct(), "contaminated")
+    return docs.join(small_enough(found), key, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def pfair_schedule(shares: Mapping[str, int]) -> list[tuple[str, int, int]]:
     return plan
 
 
-def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5, block: int = 16, slots_per_source: int = 500) -> DataFrame:
+def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5, block: int = 16, slots_per_source: int = 500, key: str = "doc_id") -> DataFrame:
     """The place of every document in a stream that mixes the sources to target weights.
 
     ``weights`` maps sources to target shares of the stream's documents; without
@@ -64,9 +64,11 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, te
     Returns ``doc_id``, ``source``, ``block``, ``slot`` and ``position`` (from 0,
     without gaps) for every row.  A null source is a source named by the empty
     text.  Sources without a weight, or with weight zero, get the smallest share
-    there is, one slot of a period.
+    there is, one slot of a period.  Another ``key``, which tells rows apart
+    where ids are null or repeated, is returned as well.
     """
-    named = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.lit(1).alias("_one"))
+    ids = list(dict.fromkeys(["doc_id", key]))
+    named = docs.select(*ids, F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.lit(1).alias("_one"))
     found = {r["source"]: r["count"] for r in named.groupBy("source").count().limit(MOST_SOURCES + 1).collect()}
     if len(found) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources: mix groups of them instead")
@@ -77,7 +79,7 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, te
     plan = [(s, j, slot, shares[s]) for s, j, slot in pfair_schedule(shares)]
     schedule = docs.sparkSession.createDataFrame(plan, "source string, _turn long, _slot long, _share long")
 
-    shuffled = global_positions(named.withColumn("_mix", F.xxhash64("doc_id")), ["source", "_mix", "doc_id"], "_one", "sources")
+    shuffled = global_positions(named.withColumn("_mix", F.xxhash64(F.coalesce("doc_id", key))), ["source", "_mix", *ids], "_one", "sources")
     firsts = shuffled.groupBy("source").agg(F.min("index").alias("_first"))
     shares_of = schedule.select("source", "_share").distinct()
     queued = (
@@ -89,14 +91,14 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, te
     )
     period = sum(shares.values())
     slotted = queued.join(F.broadcast(schedule), ["source", "_turn"]).withColumn("slot", F.expr(f"(block div _share) * {period} + _slot"))
-    placed = global_positions(slotted.select("doc_id", "source", "block", "slot", "_place", "_one"), ["slot", "_place"], "_one", "mixed")
-    return placed.select("doc_id", "source", "block", "slot", F.col("index").alias("position"))
+    placed = global_positions(slotted.select(*ids, "source", "block", "slot", "_place", "_one"), ["slot", "_place"], "_one", "mixed")
+    return placed.select(*ids, "source", "block", "slot", F.col("index").alias("position"))
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` (unique ``doc_id``) sorted into mixing order; files written from it keep that order."""
-    order = mixing_order(docs, **options).select("doc_id", F.col("position").alias("_position"))
-    return clear_names(docs, "_position").join(order, "doc_id").sort("_position").drop("_position")
+def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """``docs`` (unique ``key``) sorted into mixing order; files written from it keep that order."""
+    order = mixing_order(docs, key=key, **options).select(key, F.col("position").alias("_position"))
+    return clear_names(docs, "_position").join(order, key).sort("_position").drop("_position")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

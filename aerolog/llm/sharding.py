@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm.common import clear_names, global_positions, table
+from aerolog.llm.common import ROW_KEY, clear_names, global_positions, table, with_row_keys
 
 
 def text_bytes(text: str = "text"):
@@ -37,10 +37,10 @@ def assign_shards(rows: DataFrame, order: list[str], size: str = "size", shards:
 
 
 def sharded_files(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """``docs`` (read from files, unique ``doc_id``) with ``shard`` and ``slot``, cut in the order of the files and their rows."""
-    rows = docs.select("doc_id", text_bytes().alias("_size"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    placed = assign_shards(rows, ["_file", "_row"], "_size", shards).select("doc_id", "shard", "slot")
-    return clear_names(docs, "shard", "slot").join(placed, "doc_id")
+    """``docs`` (read from files) with ``shard`` and ``slot``, cut in the order of the files and their rows."""
+    keyed = with_row_keys(docs)
+    placed = assign_shards(keyed.select(ROW_KEY, text_bytes().alias("_size")), [ROW_KEY], "_size", shards).select(ROW_KEY, "shard", "slot")
+    return clear_names(keyed, "shard", "slot").join(placed, ROW_KEY).drop(ROW_KEY)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,15 +39,20 @@ def simhash(text: str, words: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``(doc_id, print)``: the fingerprint of every text as a signed 64-bit number; null texts count as empty."""
+def fingerprints(docs: DataFrame, words: int = 3, key: str = "doc_id") -> DataFrame:
+    """``(doc_id, print)``: the fingerprint of every text as a signed 64-bit number; null texts count as empty.
+
+    Another ``key``, a column of numbers, is returned as well.
+    """
+    ids = list(dict.fromkeys(["doc_id", key]))
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([simhash(t.as_py() or "", words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "print"])
+            found = np.array([simhash(t.as_py() or "", words) for t in batch.column("text")], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.view(np.int64))], [*ids, "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, print long")
+    columns = ", ".join(f"`{c}` long" for c in ids)
+    return docs.select(*[F.col(c).cast("long") for c in ids], "text").mapInArrow(prints, f"{columns}, print long")
 
 
 def _block_masks(bits: int, blocks: int) -> list[int]:
@@ -136,10 +141,19 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
     return rows.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` (unique ``doc_id``) with one document of each cluster: the one with the smallest id."""
-    first = near_duplicates(docs, words, bits).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+def without_near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, key: str = "doc_id") -> DataFrame:
+    """``docs`` (unique ``key``) with one document of each cluster.
+
+    That is the one with the smallest ``doc_id``, and of equal ones the one with
+    the smallest ``key``; documents without an id come last.
+    """
+    rows = stage(fingerprints(docs, words, key), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
+    distinct = stage(rows.groupBy("print").agg(F.min(order).alias("first")).select("print", "first", "first.key"), "distinct-fingerprints")
+    components = connected_components(near_links(distinct.select(F.col("key").alias("id"), "print"), bits))
+    named = distinct.join(components, distinct["key"] == components["node"], "left")
+    first = named.groupBy(F.coalesce("component", "key")).agg(F.min("first").alias("first")).select(F.col("first.key").alias(key))
+    return docs.join(first, key, "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

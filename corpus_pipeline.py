@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
 one before it kept; :func:`run` writes each result as Parquet and reads it
-again for the next.
+again for the next.  Rows are told apart by their places in those files, so
+rows without a ``doc_id``, or with one that others have too, are documents like
+any other.
 """
 
 from __future__ import annotations
@@ -10,27 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.llm import decontamination, mixing, quality, sharding, simhash
-from aerolog.llm.common import stage, table
+from aerolog.llm.common import ROW_KEY, stage, table, with_row_keys
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity lies outside that of trusted text of their language."""
-    return quality.of_good_quality(docs, quality.trusted_labels(spark, sf_dir))
+    return quality.of_good_quality(with_row_keys(docs), quality.trusted_labels(spark, sf_dir), key=ROW_KEY).drop(ROW_KEY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return simhash.without_near_duplicates(docs, words=3, bits=3)
+    return simhash.without_near_duplicates(with_row_keys(docs), words=3, bits=3, key=ROW_KEY).drop(ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, re-parameterised ones included."""
-    return decontamination.decontaminated(docs, table(spark, sf_dir, "benchmark"))
+    return decontamination.decontaminated(with_row_keys(docs), table(spark, sf_dir, "benchmark"), key=ROW_KEY).drop(ROW_KEY)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents into an order that mixes their sources by the square root of their sizes."""
-    return mixing.mixed(docs)
+    return mixing.mixed(with_row_keys(docs), key=ROW_KEY).drop(ROW_KEY)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

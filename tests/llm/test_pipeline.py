@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from aerolog.llm.common import stage
-from tests.llm.frames import ODD_TEXTS, documents, prose
+from tests.llm.frames import ODD_TEXTS, SCHEMA, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,19 @@ def test_pipeline_drops_junk_copies_and_leaks_and_shards_the_rest(spark, corpus)
     slots = docs.groupBy("shard").agg({"slot": "max", "*": "count"}).collect()
     assert all(r["max(slot)"] + 1 == r["count(1)"] for r in slots)
     assert corpus_pipeline.run(spark, corpus).count() == len(kept)
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_kept_once(spark, tmp_path):
+    texts = [prose(i, 60) for i in range(60)]
+    junk, item = prose(61, 60).upper(), prose(62, 40)
+    unnamed = [*texts[40:50], texts[45], texts[3], junk, item]  # a copy in the group, one of a named text, junk and a leak
+    repeated = [*texts[50:60], texts[55], junk, item]
+    rows = [(i, t) for i, t in enumerate(texts[:40])] + [(None, t) for t in unnamed] + [(7, t) for t in repeated]
+    docs = spark.createDataFrame([(i, t, "en", "ab"[n % 2], len(t)) for n, (i, t) in enumerate(rows)], SCHEMA)
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(40) if i != 7], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in found) == sorted(texts)
+    assert {r.text: r.doc_id for r in found} == {t: i if i < 40 else None if i < 50 else 7 for i, t in enumerate(texts)}
+    assert len({(r.shard, r.slot) for r in found}) == len(texts)
