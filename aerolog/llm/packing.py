@@ -101,14 +101,14 @@ def fullest(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.
     return best, last
 
 
-def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 40, rate: float = 0.5) -> dict[tuple[int, ...], float]:
+def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 40, rate: float = 2.0, step: float = 0.1) -> dict[tuple[int, ...], float]:
     """Fractional numbers of sequences by configuration, a sorted tuple of places in ``lengths``.
 
     Multiplicative weights: a length's price starts at its share of a sequence
     and falls exponentially as its pieces get covered.  In every round the
     knapsack gives, for each length, the dearest configuration that holds it;
-    those nearly as dear as the dearest of all are used, scaled so that no
-    length is covered beyond its count.
+    those within 2% of the dearest of all are used, scaled so that a round
+    covers at most the share ``step`` of a length, and no more than is left.
     """
     left, used = counts.astype(float), defaultdict(float)
     for _ in range(rounds):
@@ -119,7 +119,7 @@ def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, round
         prices = sizes / capacity * np.exp(-rate * (1 - left[open_] / counts[open_]))
         best, last = fullest(sizes, prices, capacity)
         value = prices + best[capacity - sizes]
-        chosen = np.flatnonzero(value >= (1 - rate / 10) * value.max())
+        chosen = np.flatnonzero(value >= 0.98 * value.max())
         held = np.zeros((len(chosen), len(open_)))
         held[np.arange(len(chosen)), chosen] = 1
         room = capacity - sizes[chosen]
@@ -128,13 +128,14 @@ def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, round
             took = np.flatnonzero(item >= 0)
             held[took, item[took]] += 1
             room = np.maximum(room - np.where(item >= 0, sizes[item], 1), 0)
-        amount = np.zeros(len(chosen))
+        amount, quota = np.zeros(len(chosen)), np.minimum(left[open_], step * counts[open_])
         for _ in range(3):
-            demand = left[open_][chosen] @ held
-            share = np.divide(left[open_], demand, out=np.ones(len(open_)), where=demand > 0)
-            more = left[open_][chosen] * np.where(held > 0, share, 1).min(axis=1)
-            left[open_] -= more @ held
+            demand = quota[chosen] @ held
+            share = np.divide(quota, demand, out=np.ones(len(open_)), where=demand > 0)
+            more = quota[chosen] * np.where(held > 0, share, 1).min(axis=1)
+            quota = quota - more @ held
             amount += more
+        left[open_] -= amount @ held
         for row, n in zip(held, amount):
             used[tuple(np.repeat(open_, row.astype(int)).tolist())] += n
     return used

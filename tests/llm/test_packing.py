@@ -84,7 +84,7 @@ def test_plans_place_all_pieces_as_tightly_as_one_by_one(kind, times):
             for size, n in items:
                 placed[size] += amount * n
     assert placed == counts
-    assert used <= best_fit(sizes, 512) * times * 1.005
+    assert used <= best_fit(sizes, 512) * times * 1.001
 
 
 def test_all_documents_are_packed(spark, sf0001):
