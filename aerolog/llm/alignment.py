@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.common import clear_names, stage, table
-from aerolog.llm.words import PerWord, byte_characters, tokenizer_file
+from aerolog.llm.words import CLOSING, PerWord, byte_characters, tokenizer_file
 
 #: No token of either side spans a single space between two words together with what stands before it.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -67,6 +68,11 @@ def align(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Seq
     return Aligned(len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes())
 
 
+def reaches_on(piece: str) -> bool:
+    """Whether a piece holds the end of a word and what follows, be it a space or a sign."""
+    return any(before != "▁" == after or before.isalpha() and after in CLOSING for before, after in pairwise(piece))
+
+
 @functools.cache
 def word_alignments(byte_level: str, sentencepiece_model: str) -> PerWord:
     """Alignment by word, each taken with a space before it; None where the second side doesn't give the text's own bytes."""
@@ -76,6 +82,9 @@ def word_alignments(byte_level: str, sentencepiece_model: str) -> PerWord:
     first = Tokenizer.from_file(byte_level)
     first.encode_special_tokens = True  # their strings in a text are ordinary text
     second = sentencepiece.SentencePieceProcessor(model_file=sentencepiece_model)
+    special = (second.is_control, second.is_unknown, second.is_byte)
+    if any(reaches_on(second.id_to_piece(i)) and not any(kind(i) for kind in special) for i in range(second.get_piece_size())):
+        raise ValueError("the model has pieces that reach over the end of a word")
     to_byte = {character: byte for byte, character in byte_characters().items()}
 
     @functools.cache
@@ -87,24 +96,34 @@ def word_alignments(byte_level: str, sentencepiece_model: str) -> PerWord:
         piece = second.id_to_piece(token)
         return bytes([int(piece[3:-1], 16)]) if second.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def aligned(word: str) -> Aligned | None:
+    def whole(word: str) -> Aligned | None:
         text = f" {word}"
-        data = text.encode()
-        found = first.encode(text, add_special_tokens=False)
-        a, a_pieces, a_spans = found.ids, list(map(first_bytes, found.tokens)), found.offsets
-        tokens = second.encode(word, return_type="proto").pieces
-        b = [token.id for token in tokens]
-        b_pieces = list(map(second_bytes, b))
-        if b"".join(a_pieces) != data or b"".join(b_pieces) != data:
+        a, b = first.encode(text, add_special_tokens=False), second.encode(word, return_type="offset_mapping")
+        a_ids, a_tokens, a_spans = a.ids, a.tokens, a.offsets
+        b_spans = [(start + (n > 0), end + 1) for n, (start, end) in enumerate(b["offsets"])]  # in the word, without its space
+        if word.isascii() and "".join(a_tokens) == f"Ġ{word}" and "".join(b["pieces"]) == f"▁{word}":
+            return align(a_ids, [end for _, end in a_spans], b["ids"], [end for _, end in b_spans])
+        a_pieces, b_pieces = list(map(first_bytes, a_tokens)), list(map(second_bytes, b["ids"]))
+        if not b"".join(a_pieces) == b"".join(b_pieces) == text.encode():
             return None
-        if len(data) > len(text):  # characters to bytes
-            places = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
-            a_spans = [(places[start], places[end]) for start, end in a_spans]
-        # Spans of the second side are in bytes of the word, which lacks the leading space.
-        b_spans = [(token.begin + 1 if n else 0, token.end + 1) for n, token in enumerate(tokens)]
-        return align(a, byte_ends(a_spans, a_pieces), b, byte_ends(b_spans, b_pieces))
-
-    return PerWord(aligned, most=250_000)
+        places = [0, *accumulate(len(c.encode()) for c in text)]  # bytes before each character
+        ends = (byte_ends([(places[s], places[e]) for s, e in spans], pieces) for spans, pieces in ((a_spans, a_pieces), (b_spans, b_pieces)))
+        return align(a_ids, next(ends), b["ids"], next(ends))
+
+    @functools.lru_cache(100_000)
+    def closing(signs: str) -> Aligned | None:
+        found = whole(f"a{signs}")  # "a" is one token on both sides
+        return found and Aligned(found.a - 1, found.b - 1, found.groups.partition(";")[2], found.links[8:])
+
+    def aligned(word: str) -> Aligned | None:
+        letters = word.rstrip(CLOSING)
+        if letters == word or not letters.isalpha():
+            return whole(word)
+        head, tail = known[letters], closing(word[len(letters) :])
+        return head and tail and Aligned(head.a + tail.a, head.b + tail.b, f"{head.groups};{tail.groups}", head.links + tail.links)
+
+    known = PerWord(aligned, most=250_000)
+    return known
 
 
 def aligned_text(text: str, known: PerWord) -> tuple:

@@ -22,11 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.common import clear_names, global_positions, stage, table
-from aerolog.llm.words import PerWord, byte_characters, tokenizer_file
-
-
-#: Signs that often close a word.  None joins the letters before it in one token.
-CLOSING = "!\"#$%&)*,-./:;=>?]_|}~"
+from aerolog.llm.words import CLOSING, PerWord, byte_characters, tokenizer_file
 
 
 @functools.cache
