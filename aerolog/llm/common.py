@@ -9,8 +9,6 @@ from aerolog.session import new_work_path
 
 #: White space between words, as a Java and Python character class: space and \t to \r.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
-#: Column that tells rows apart where ids may be null or repeated.
-ROW_KEY = "_row_key"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,17 +27,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs``, read from files, with ``ROW_KEY``: a number of each row's own, whatever ids the rows have or lack.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
-    It joins the place of the row's file among all files, by path, to the row's
-    place in the file, so every read of the same files gives the same numbers.
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, read from files, with a number of each row's own, whatever ids the rows have or lack; and that column's name.
+
+    It joins the place of the row's file among all files, by part number and
+    path, to the row's place in the file, so every read of the same files gives
+    the same numbers.  The name is one that ``docs`` doesn't have, so all its
+    columns stay.
     """
-    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
-    files = files.withColumn("_place", F.row_number().over(Window.orderBy("_file")).cast("long"))  # one row per file
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    key = F.shiftleft("_place", 40) + F.col("_row")
-    return placed.join(F.broadcast(files), "_file").withColumn(ROW_KEY, key).drop("_file", "_row", "_place")
+    key, spot, path = (free_name(docs, name) for name in ("_row_key", "_spot", "_path"))
+    origin = docs.metadataColumn("_metadata")
+    placed = docs.withColumn(spot, F.struct(origin["file_path"].alias("path"), origin["row_index"].alias("row")))
+    files = placed.select(F.col(spot)["path"].alias(path)).distinct()
+    part = F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).try_cast("long")
+    files = files.withColumn(key, F.shiftleft(F.row_number().over(Window.orderBy(part, path)).cast("long"), 40))  # one row per file
+    keyed = placed.join(F.broadcast(files), F.col(spot)["path"] == F.col(path))
+    return keyed.withColumn(key, F.col(key) + F.col(spot)["row"]).drop(spot, path), key
 
 
 def clear_names(df: DataFrame, *names: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm.common import clear_names, global_positions, table
+from aerolog.llm.common import free_name, global_positions, table
 
 #: Sources one schedule takes; their names and weights are all that reaches the driver.
 MOST_SOURCES = 2_000
@@ -97,8 +97,9 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, te
 
 def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` (unique ``key``) sorted into mixing order; files written from it keep that order."""
-    order = mixing_order(docs, key=key, **options).select(key, F.col("position").alias("_position"))
-    return clear_names(docs, "_position").join(order, key).sort("_position").drop("_position")
+    position = free_name(docs, "_position")
+    order = mixing_order(docs, key=key, **options).select(key, F.col("position").alias(position))
+    return docs.join(order, key).sort(position).drop(position)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

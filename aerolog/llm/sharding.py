@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm.common import ROW_KEY, clear_names, global_positions, table, with_row_keys
+from aerolog.llm.common import clear_names, global_positions, table, with_row_keys
 
 
 def text_bytes(text: str = "text"):
@@ -38,9 +38,9 @@ def assign_shards(rows: DataFrame, order: list[str], size: str = "size", shards:
 
 def sharded_files(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``docs`` (read from files) with ``shard`` and ``slot``, cut in the order of the files and their rows."""
-    keyed = with_row_keys(docs)
-    placed = assign_shards(keyed.select(ROW_KEY, text_bytes().alias("_size")), [ROW_KEY], "_size", shards).select(ROW_KEY, "shard", "slot")
-    return clear_names(keyed, "shard", "slot").join(placed, ROW_KEY).drop(ROW_KEY)
+    keyed, key = with_row_keys(docs)
+    placed = assign_shards(keyed.select(key, text_bytes().alias("_size")), [key], "_size", shards).select(key, "shard", "slot")
+    return clear_names(keyed, "shard", "slot").join(placed, key).drop(key)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,18 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_kept_once(spark, tmp_path
     assert sorted(r.text for r in found) == sorted(texts)
     assert {r.text: r.doc_id for r in found} == {t: i if i < 40 else None if i < 50 else 7 for i, t in enumerate(texts)}
     assert len({(r.shard, r.slot) for r in found}) == len(texts)
+
+
+def test_columns_of_any_name_stay_and_empty_tables_pass(spark, corpus, tmp_path):
+    names = ["_file", "_row", "_place", "_position", "_row_key", "_ROW_KEY_", "_metadata", "_spot", "_path"]
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for folder, rows in (("named", docs), ("empty", docs.limit(0))):
+        rows.selectExpr("*", *[f"concat('{n}', doc_id) AS `{n}`" for n in names]).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        for table in ("benchmark", "labels"):
+            spark.read.parquet(f"{corpus}/{table}.parquet").write.parquet(f"{tmp_path}/{folder}/{table}.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/named")
+    assert found.columns == [*docs.columns, *names, "shard", "slot"]
+    rows = found.collect()
+    assert {r.doc_id for r in rows} == {r.doc_id for r in corpus_pipeline.run(spark, corpus).collect()}
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").collect() == []
