@@ -12,27 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.llm import decontamination, mixing, quality, sharding, simhash
-from aerolog.llm.common import ROW_KEY, stage, table, with_row_keys
+from aerolog.llm.common import stage, table, with_row_keys
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity lies outside that of trusted text of their language."""
-    return quality.of_good_quality(with_row_keys(docs), quality.trusted_labels(spark, sf_dir), key=ROW_KEY).drop(ROW_KEY)
+    rows, key = with_row_keys(docs)
+    return quality.of_good_quality(rows, quality.trusted_labels(spark, sf_dir), key=key).drop(key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return simhash.without_near_duplicates(with_row_keys(docs), words=3, bits=3, key=ROW_KEY).drop(ROW_KEY)
+    rows, key = with_row_keys(docs)
+    return simhash.without_near_duplicates(rows, words=3, bits=3, key=key).drop(key)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, re-parameterised ones included."""
-    return decontamination.decontaminated(with_row_keys(docs), table(spark, sf_dir, "benchmark"), key=ROW_KEY).drop(ROW_KEY)
+    rows, key = with_row_keys(docs)
+    return decontamination.decontaminated(rows, table(spark, sf_dir, "benchmark"), key=key).drop(key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents into an order that mixes their sources by the square root of their sizes."""
-    return mixing.mixed(with_row_keys(docs), key=ROW_KEY).drop(ROW_KEY)
+    rows, key = with_row_keys(docs)
+    return mixing.mixed(rows, key=key).drop(key)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
