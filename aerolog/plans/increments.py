@@ -69,7 +69,7 @@ def remember(spark: SparkSession, spec: DatasetSpec, rows: DataFrame, state: str
     """Start the state folder from the history: readings with their order columns."""
     _write(_first_readings(rows, spec), f"{state}/readings", 0, DAY)
     kept = read_table(spark, f"{state}/readings", _fields(spec, rollup_columns_read(spec)).add(LANDING, "long").add(DAY, "date"))
-    _write(last_values(kept, spec), f"{state}/last", 0, DAY)
+    _write(last_values(kept, spec), f"{state}/last", 0)
 
 
 def _filled(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -127,7 +127,7 @@ def rollup_landing(spark: SparkSession, spec: DatasetSpec, landed: DataFrame, st
     changed = hourly.unionByName(daily).drop("processed_at").join(hours.unionByName(days).where("altered").select(*keys, change), keys)
 
     _write(changed, f"{state}/changes", landing)
-    _write(renewed, f"{state}/last", landing, DAY)
+    _write(renewed, f"{state}/last", landing)
     _write(fresh, f"{state}/readings", landing, DAY)
     return changed
 

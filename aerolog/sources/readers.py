@@ -2,7 +2,8 @@
 
 Schemas are always declared, never inferred.  Time bounds are plain Column
 predicates on ``timestamp`` so Catalyst pushes them into the Parquet scan
-(row-group statistics) and, on day-partitioned stores, into partition pruning.
+(row-group statistics).  The day-partitioned store adds the same bounds on its
+days (:func:`aerolog.sources.store.read_store`).
 
 Arrival order: several operators keep "the first row in table order".  A scan
 made with ``with_order=True`` carries two hidden columns, ``_file`` and
@@ -45,10 +46,13 @@ def as_timestamp(value) -> Column | None:
     return F.timestamp_micros(F.lit(micros))
 
 
-def time_range(start=None, end=None, column: str = TIME, end_inclusive: bool = False) -> Column | None:
-    """``start <= column < end`` (or ``<= end``); an absent bound adds nothing."""
+def time_range(start=None, end=None, column: str = TIME, end_inclusive: bool = False, unit=None) -> Column | None:
+    """``start <= column < end`` (or ``<= end``); an absent bound adds nothing.
+
+    ``unit`` is applied to both bounds, such as ``to_date`` for a column of days.
+    """
     cond = None
-    lo, hi = as_timestamp(start), as_timestamp(end)
+    lo, hi = (bound if bound is None or unit is None else unit(bound) for bound in (as_timestamp(start), as_timestamp(end)))
     if lo is not None:
         cond = F.col(column) >= lo
     if hi is not None:

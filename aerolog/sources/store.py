@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.operators.keys import ORDER, arrival_order, valid_key
-from aerolog.sources.readers import as_timestamp
+from aerolog.sources.readers import as_timestamp, time_range
 from aerolog.sources.writers import path_exists, prune_to, stage, touched_partitions, with_day
 from aerolog.specs import KEY, STATION, TIME, DatasetSpec
 
@@ -101,8 +101,14 @@ def _clustered(df: DataFrame) -> DataFrame:
     )
 
 
-def read_store(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFrame:
-    return spark.read.schema(store_schema(spec)).parquet(path).select(*spec.columns)
+def read_store(spark: SparkSession, spec: DatasetSpec, path: str, start=None, end=None) -> DataFrame:
+    """Stored readings with ``start <= timestamp < end``; either bound optional.
+
+    The bounds also limit the ``day`` partitions, so other days are not opened.
+    """
+    rows = spark.read.schema(store_schema(spec)).parquet(path)
+    within, days = time_range(start, end), time_range(start, end, DAY, end_inclusive=True, unit=F.to_date)
+    return (rows if within is None else rows.where(days & within)).select(*spec.columns)
 
 
 def quarantine_path(store: str) -> str:

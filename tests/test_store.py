@@ -57,6 +57,27 @@ def test_reload_adds_nothing_and_compaction_keeps_rows(spark, scratch):
     assert_same_rows(read_store(spark, WEATHER, store).collect(), once)
 
 
+def test_time_ranges_open_only_their_days(spark, scratch):
+    folder, store = os.path.join(scratch, "d"), os.path.join(scratch, "store")
+    weather_rows(folder, ROWS)
+    load_readings(spark, raw(spark, WEATHER, folder), WEATHER, store)
+    whole = read_store(spark, WEATHER, store).collect()
+    assert len(whole) == 3
+    bounds = [("2024-03-01T00:00:00", "2024-03-02T00:00:00", 1), ("2024-03-01T00:00:01", None, 1), (None, "2024-03-02T00:00:01", 3), ("2024-03-01", "2024-03-03", 2)]
+    for start, end, expected in bounds:
+        rows = read_store(spark, WEATHER, store, start, end)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert ("day" in filters and "2024-03-0" in filters), plan
+        assert rows.count() == expected
+    old = os.path.join(store, "day=2022-01-01")
+    for name in os.listdir(old):
+        if name.startswith("part-"):
+            with open(os.path.join(old, name), "wb") as file:  # made unreadable: opening it would end the query
+                file.write(b"unreadable")
+    assert read_store(spark, WEATHER, store, "2024-03-01", "2024-03-03").count() == 2
+
+
 def test_retain_drops_days_before_a_year_and_keeps_null_times(spark, scratch):
     folder = os.path.join(scratch, "d")
     weather_rows(folder, ROWS + [(t("2023-03-31 23:59"), "st", 1.0, 1.0, 1.0, 1.0), (t("2023-04-01 00:00"), "st", 1.0, 1.0, 1.0, 1.0)])
