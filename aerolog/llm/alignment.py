@@ -122,7 +122,7 @@ def word_alignments(byte_level: str, sentencepiece_model: str) -> PerWord:
         head, tail = known[letters], closing(word[len(letters) :])
         return head and tail and Aligned(head.a + tail.a, head.b + tail.b, f"{head.groups};{tail.groups}", head.links + tail.links)
 
-    known = PerWord(aligned, most=250_000)
+    known = PerWord(aligned, most=300_000)
     return known
 
 

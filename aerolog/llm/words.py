@@ -18,18 +18,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PerWord(dict):
     """What ``work`` gives for a word, kept after its first use.
 
-    It holds at most ``most`` words of up to ``longest`` units and starts anew
-    when full, so its size is bounded whatever the texts hold.
+    It holds at most ``most`` words of up to ``longest`` units.  When half of
+    that are new, those not used since the last such time are forgotten, so its
+    size is bounded whatever the texts hold.
     """
 
     def __init__(self, work: Callable[[Any], Any], most: int = 400_000, longest: int = 64):
         super().__init__()
         self.work, self.most, self.longest = work, most, longest
+        self.older: dict = {}
 
     def __missing__(self, word):
-        found = self.work(word)
+        found = self.older[word] if word in self.older else self.work(word)
         if len(word) <= self.longest:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
