@@ -14,7 +14,7 @@ from aerolog.llm.common import stage, table
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-#: Order of kinds that start at the same place.
+#: Order of kinds that start at the same place; a linked secret has the kind "key".
 KINDS = ("assign", "access", "hex", "identifier", "key", "endpoint")
 
 # Weak parts, which are common in harmless text and count only together.
@@ -47,22 +47,38 @@ def _longest_word(text: str) -> int:
     return max(map(len, text.split()), default=0)
 
 
+def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans without those that begin inside an earlier, kept one."""
+    kept, free = [], 0
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if start >= free:
+            kept.append((start, end))
+            free = end
+    return kept
+
+
 def weak_parts(text: str) -> list[tuple[int, int, str]]:
-    """Identifiers, key-like strings and endpoints that may belong to one credential.
+    """Identifiers, secrets and endpoints that may belong to one credential.
 
-    A key mixes digits with letters in both cases.  Without a key or an
-    identifier nothing can be linked, so the other patterns are not tried.
+    A secret is a value assigned to a secret name, a long hexadecimal string, or
+    a long string that mixes digits with letters in both cases.  A string
+    inside an endpoint is part of its address and no secret, unless it is an
+    assigned value.  Without a secret nothing can be linked, so the other
+    patterns are not tried.
     """
-    if _longest_word(text) < 20:
-        return []
-    keys = [m for m in KEY.finditer(text) if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])]
-    if not keys:
-        return []
-    identifiers = list(IDENTIFIER.finditer(text))
-    if not identifiers:
+    assigned = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 6] if ":" in text or "=" in text else []
+    strings = []
+    if _longest_word(text) >= 20:
+        strings = [m.span() for m in HEX.finditer(text) if len(m[0]) >= 24]
+        strings += [m.span() for m in KEY.finditer(text) if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])]
+    if not assigned and not strings:
         return []
-    parts = [("key", keys), ("identifier", identifiers), ("endpoint", ENDPOINT.finditer(text))]
-    return [(*m.span(), kind) for kind, matches in parts for m in matches]
+    endpoints = [m.span() for m in ENDPOINT.finditer(text)]
+    identifiers = [m.span() for m in IDENTIFIER.finditer(text)]
+    addresses = set(_apart(endpoints + strings)) & set(endpoints)
+    free = [s for s in _apart(endpoints + strings) if s not in addresses]
+    parts = [("key", _apart(assigned + free)), ("identifier", identifiers), ("endpoint", endpoints)]
+    return [(start, end, kind) for kind, spans in parts for start, end in spans]
 
 
 def _digest(spans: list[tuple[int, int, str]]) -> str:
@@ -87,10 +103,10 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     """Secrets in every text (``doc_id``, ``text``).
 
     The plain patterns report assignments to secret names, access identifiers
-    and long hexadecimal strings.  Weak parts -- identifiers, key-like strings,
-    endpoints -- are reported only in company: an identifier and a key within
-    ``scope`` characters of each other, and an endpoint that close to such an
-    identifier.
+    and long hexadecimal strings.  Weak parts -- identifiers, secrets, endpoints
+    (:func:`weak_parts`) -- are reported only in company: a secret with an
+    identifier or an endpoint at most ``scope`` characters away, both of them,
+    and an endpoint that close to such an identifier.
 
     Returns one row per input row: ``doc_id``, the counts ``n_assign``,
     ``n_access`` and ``n_hex``, ``base`` (the plain spans as
@@ -119,7 +135,8 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     parts = stage(scanned.select("row", F.explode("weak").alias("part")).select("row", "part.*"), "weak-parts")
     identifiers, keys, endpoints = (parts.filter(F.col("kind") == kind) for kind in ("identifier", "key", "endpoint"))
     paired = stage(_near(identifiers, keys, scope), "identifiers")
-    linked = paired.unionByName(_near(keys, identifiers, scope)).unionByName(_near(endpoints, paired, scope))
+    partners = identifiers.unionByName(endpoints)
+    linked = paired.unionByName(_near(keys, partners, scope)).unionByName(_near(endpoints, keys.unionByName(paired), scope))
     by_text = linked.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked"))
     rank = F.create_map(*[F.lit(x) for pair in zip(KINDS, range(len(KINDS))) for x in pair])
     every = F.array_sort(F.transform(F.concat("plain", F.coalesce("linked", F.array().cast(spans))), lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["kind"])))

@@ -39,3 +39,13 @@ def test_plain_passages_match_brute_force(spark):
     found = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, texts), benchmark(spark, *items)).collect()}
     assert found == {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if item in t}
     assert contaminated(documents(spark, []), benchmark(spark, *items)).count() == 0
+
+
+def test_whole_copies_are_found_in_any_case_and_length(spark):
+    items = ["What is the capital of France?", "What is 12 plus 30?", "12 + 30 = ?", QUESTION, "Ada, Bob, Cy and Di had 3, 4, 5 and 6 kg in Rome, Oslo, Bonn and Kiel.", "Who?"]
+    around = [prose(i, 40) for i in range(3)]
+    texts = [f"{around[0]} {change(item)} {around[1]}" for item in items[:5] for change in (str, str.upper, str.lower)]
+    clean = [*around, "What is the capital of Spain? Who? What is 12 plus 31? 12 + 31 =", "what is the capital of", *ODD_TEXTS]
+    rows = contaminated(documents(spark, texts + clean), benchmark(spark, *items)).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i // 3) for i in range(15)}
+    assert all(r.changed_slots == 0 for r in rows)
