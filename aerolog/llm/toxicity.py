@@ -27,7 +27,10 @@ UNSEEN = -12.0
 #: Single characters, three or more in a row, each apart from the next.
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){2,}\S(?!\S)")
 ENDS = ".,;:!?*#%&\"'()[]{}<>|=+-_/\\~^`"
+#: Those signs at a word's ends that stand for no letter.
+SIGNS_ONLY = "".join(c for c in ENDS if c not in LEET)
 TRIPLE = re.compile(r"(.)\1\1")
+DOUBLE = re.compile(r"([^\W\d_])\1")
 #: Penalty on weights in the regression.
 REGULARISED = 0.001
 #: Words whose weight a task remembers at a time.
@@ -47,8 +50,11 @@ class Deobfuscator:
     def disguised(word: str) -> bool:
         return not word.isalpha() and any(c.isalpha() for c in word) or TRIPLE.search(word) is not None
 
-    def decode(self, word: str) -> str:
-        """The likeliest plain word: each sign is a letter, a stand-in, a separator or a repetition."""
+    def decode(self, word: str, gaps: bool = False) -> str:
+        """The likeliest plain word: each sign is a letter, a stand-in, a separator or a repetition.
+
+        With ``gaps``, the word may also end, and the next one begin, after any letter.
+        """
         paths = {"  ": (0.0, "")}  # by the last two letters
         for sign in word:
             following: dict[str, tuple[float, str]] = {}
@@ -61,6 +67,9 @@ class Deobfuscator:
                 for state, total, longer in steps:
                     if state not in following or following[state][0] < total:
                         following[state] = (total, longer)
+            if gaps:
+                ended = [(chance + self.chances.get(last + " ", UNSEEN), text + " ") for last, (chance, text) in following.items() if last[1] != " "]
+                following["  "] = max([*ended, following.get("  ", (-math.inf, ""))])
             paths = following
         return max((chance + self.chances.get(last + " ", UNSEEN), text) for last, (chance, text) in paths.items())[1]
 
@@ -69,15 +78,37 @@ class Deobfuscator:
         word = word.rstrip(ENDS + "$").lstrip(ENDS)
         return self.decode(word) if self.disguised(word) else word
 
-
-def words_of(text: str) -> set[str]:
-    """Distinct lower-case words; letters spaced apart are put together, with and without the ones at the ends, which may be words."""
-    text = text.lower()
-    words = set(text.split())
-    for run in SPACED.findall(text):
-        letters = run[::2]
-        words.update((letters, letters[1:], letters[:-1]))
-    return words
+    def readings(self, word: str) -> set[str]:
+        """What a word may stand for.
+
+        Signs at its ends may be punctuation or letters, and a doubled letter may
+        be meant or stretched, so both readings count.
+        """
+        plain = self.restore(word)
+        found = {plain}
+        inner = word.strip(SIGNS_ONLY)
+        if inner != word.rstrip(ENDS + "$").lstrip(ENDS) and any(c.isalpha() for c in inner):
+            found.add(self.decode(inner))
+        if DOUBLE.search(plain):
+            found.add(self.decode(plain))
+        return found
+
+    def chance(self, word: str) -> float:
+        """Natural log chance of a plain word."""
+        padded = f"  {word} "
+        return sum(self.chances.get(padded[i : i + 3], UNSEEN) for i in range(len(padded) - 2))
+
+    def words_of(self, text: str) -> set[str]:
+        """Distinct lower-case words; letters spaced apart are put together and cut into the likeliest words.
+
+        They are also taken whole, with and without the ones at the ends, which may be words.
+        """
+        text = text.lower()
+        words = set(text.split())
+        for run in SPACED.findall(text):
+            letters = run[::2]
+            words.update((letters, letters[1:], letters[:-1], *self.decode(letters, gaps=True).split()))
+        return words
 
 
 def _features(word: str) -> list[str]:
@@ -85,6 +116,17 @@ def _features(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in range(4, min(len(word), 8) + 1))]
 
 
+def _all_features(channel: Deobfuscator, word: str) -> set[str]:
+    return {f for reading in channel.readings(word) for f in _features(reading)}
+
+
+def _joined_weight(channel: Deobfuscator, weights: Mapping[str, float], first: str, second: str) -> float:
+    """Weight of two neighbouring fragments as one word, if that is likelier than two words with a space between them."""
+    word = first + second
+    total = sum(weights.get(f, 0.0) for f in _features(word) if len(f) > len(first))
+    return total if total > 0 and channel.chance(word) + PUT_IN > channel.chance(first) + channel.chance(second) else 0.0
+
+
 def _trigrams(texts: DataFrame, most: int) -> dict[str, int]:
     """The commonest letter trigrams of plain words, a space at both ends."""
 
@@ -113,7 +155,7 @@ def _weights(labelled: DataFrame, channel: Deobfuscator, evidence: float, most:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[f for w in words_of(t or "") for f in _features(channel.restore(w))] for t in batch.column(0).to_pylist()]
+            found = [[f for w in channel.words_of(t or "") for f in _all_features(channel, w)] for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column(1)], ["features", "toxic"])
 
     sizes = labelled.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
@@ -134,15 +176,17 @@ def _weights(labelled: DataFrame, channel: Deobfuscator, evidence: float, most:
     return {f: float(w) for f, w in zip(telling, fitted.coefficients) if w}, float(fitted.intercept)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, evidence: float = 16.0, most: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, evidence: float = 16.0, most: int = 20_000, trigrams: int = 200_000) -> DataFrame:
     """Score every document (``doc_id``, ``text``) for toxicity as ``labels`` (``doc_id``, ``toxic``) mark it.
 
     Words that look disguised are decoded by a noisy channel; a logistic
     regression then weighs each text's distinct words, by the word itself and by
     its beginnings of four to eight letters.  Features enter it if their surplus
-    in toxic texts has a log likelihood ratio over ``evidence``.  Letter model
-    and weights are learned from at most ``sample`` labelled documents, chosen by a hash of their
-    id, and hold at most ``most`` entries each.
+    in toxic texts has a log likelihood ratio over ``evidence``.  Two neighbouring
+    fragments count as one word where the letter model finds that likelier.  The
+    letter model counts all documents and keeps the commonest ``trigrams``.  The
+    weights, at most ``most``, are learned from at most ``sample`` labelled
+    documents, chosen by a hash of their id.
 
     Returns ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for
     every row.  Null and empty texts have the score of a text without telling
@@ -151,7 +195,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, evi
     spark = docs.sparkSession
     chosen = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labelled = stage(docs.select("doc_id", "text").join(F.broadcast(stage(chosen, "labels")), "doc_id"), "labelled")  # at most ``sample`` rows
-    channel = Deobfuscator(_trigrams(labelled, most))
+    channel = Deobfuscator(_trigrams(docs, trigrams))
     weights, usual = _weights(labelled, channel, evidence, most)
     model = spark.sparkContext.broadcast((channel, weights, usual))
 
@@ -160,14 +204,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, evi
         known: dict[str, float] = {}
 
         def weight(word: str) -> float:
-            known[word] = found = sum(weights.get(f, 0.0) for f in _features(channel.restore(word)))
+            known[word] = found = sum(weights.get(f, 0.0) for f in _all_features(channel, word))
             return found
 
+        # Only pairs whose joined beginning has a weight are looked at closely.
+        begins = {f[:4].rstrip("$") for f, w in weights.items() if w > 0}
+
+        def joined(text: str) -> float:
+            words = text.lower().split()
+            pairs = {(a, b) for a, b in zip(words, words[1:]) if len(a) < 8 and (a + b)[:4] in begins and a.isalpha()}
+            return sum(_joined_weight(channel, weights, a, b.rstrip(ENDS)) for a, b in pairs)
+
         for batch in batches:
             scores = []
             for text in batch.column(1):
-                words = words_of(text.as_py() or "")
-                total = usual + sum(known[w] if w in known else weight(w) for w in words)
+                text = text.as_py() or ""
+                total = usual + joined(text) + sum(known[w] if w in known else weight(w) for w in channel.words_of(text))
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(total, 30.0)))))
                 if len(known) > REMEMBERED:
                     known.clear()
