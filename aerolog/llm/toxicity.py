@@ -130,17 +130,25 @@ def _joined_weight(channel: Deobfuscator, weights: Mapping[str, float], first: s
 def _trigrams(texts: DataFrame, most: int) -> dict[str, int]:
     """The commonest letter trigrams of plain words, a space at both ends."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grams_of(words: Counter) -> pa.RecordBatch:
         grams = Counter()
+        for word, n in words.items():
+            word = word.strip(ENDS)
+            if word.isalpha() and not TRIPLE.search(word):
+                padded = f"  {word} "
+                for i in range(len(padded) - 2):
+                    grams[padded[i : i + 3]] += n
+        return pa.RecordBatch.from_arrays([pa.array(grams.keys(), pa.string()), pa.array(grams.values(), pa.int64())], ["gram", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Counter()  # equal words are taken apart once
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for word, n in Counter((text or "").lower().split()).items():
-                    word = word.strip(ENDS)
-                    if word.isalpha() and not TRIPLE.search(word):
-                        padded = f"  {word} "
-                        for i in range(len(padded) - 2):
-                            grams[padded[i : i + 3]] += n
-        yield pa.RecordBatch.from_arrays([pa.array(grams.keys(), pa.string()), pa.array(grams.values(), pa.int64())], ["gram", "n"])
+            for text in batch.column(0):
+                words.update((text.as_py() or "").lower().split())
+                if len(words) > REMEMBERED:
+                    yield grams_of(words)
+                    words.clear()
+        yield grams_of(words)
 
     counted = texts.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     return {r["gram"]: r["n"] for r in counted.orderBy(F.desc("n"), "gram").limit(most).collect()}
