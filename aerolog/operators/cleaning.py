@@ -20,16 +20,22 @@ two levels instead, exactly equal to the plain form:
 
 A station's readings therefore spread over as many tasks as it has hours,
 and after deduplication an hour holds at most one row per distinct instant.
+``clean`` deals the readings out by (station, hour) once, and both the
+deduplication and the fill work on that; only hours that begin with a gap take
+part in the join of step 4.
 The output stays hash-partitioned by (station, hour), which is exactly the
 grouping of the hourly rollup, so that rollup needs no further shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.operators.keys import ORDER, hour_of, keyed_readings
+from aerolog.operators.keys import ORDER, hour_of, with_valid_keys
 from aerolog.specs import STATION, TIME, DatasetSpec
 
 CHUNK = "_hour"
@@ -52,33 +58,38 @@ def validate(df: DataFrame, spec: DatasetSpec, columns=None) -> DataFrame:
     return df.withColumns({c: in_range(c, lo, hi).cast(df.schema[c].dataType) for c, (lo, hi) in checked.items()})
 
 
-def forward_fill(df: DataFrame, columns, keep_chunk: bool = False, count_filled: bool = False) -> DataFrame:
+def forward_fill(df: DataFrame, columns, keep_chunk: bool = False, count_filled: bool = False, order=(TIME,)) -> DataFrame:
     """Replace each null with the station's latest earlier non-null value.
 
     Column by column, no age limit, leading nulls stay null, no rows added,
-    never across stations.  The input must hold one row per (timestamp,
-    location_id).  With ``keep_chunk`` the hour column ``_hour`` used for
+    never across stations.  The input must hold one row per station and value
+    of ``order``, which starts with the timestamp.  An hour column ``_hour`` in
+    the input is used as it is.  With ``keep_chunk`` the hour column ``_hour`` used for
     partitioning is kept so a following hourly rollup reuses the partitioning.
     With ``count_filled`` the column ``_filled`` holds how many values of the
     row were taken from an earlier one.
     """
     columns = list(columns)
-    chunked = df.withColumn(CHUNK, hour_of(TIME))
-    inside = Window.partitionBy(STATION, CHUNK).orderBy(TIME).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chunked = df if CHUNK in df.columns else df.withColumn(CHUNK, hour_of(TIME))
+    kept = [c for c in df.columns if c != CHUNK]
+    inside = Window.partitionBy(STATION, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = chunked.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(inside) for c in columns})
 
     # Last filled values per (station, hour): the chunk's newest row holds them.
     # The other columns ride along, so that both sides of the join below read
     # the same columns and Spark shuffles and deduplicates the readings once.
-    others = [c for c in df.columns if c not in columns and c not in (STATION, TIME)]
+    others = [c for c in kept if c not in columns and c not in (STATION, TIME)]
     newest = F.struct(*[F.col(f"_in_{c}").alias(c) for c in columns], *others)
-    summary = local.groupBy(STATION, CHUNK).agg(F.max_by(newest, F.col(TIME)).alias("_last"))
+    gaps = reduce(or_, [F.col(f"_in_{c}").isNull() for c in columns], F.lit(False))
+    summary = local.groupBy(STATION, CHUNK).agg(F.max_by(newest, F.struct(*order)).alias("_last"), F.bool_or(gaps).alias("_gaps"))
     before = Window.partitionBy(STATION).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         STATION,
         CHUNK,
+        "_gaps",
         *[F.last(F.col("_last")[c], ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns],
     )
+    carried = carried.where("_gaps").drop("_gaps")
 
     joined = local.join(carried, [STATION, CHUNK], "left")
     gained = [F.when(F.col(c).isNull() & F.coalesce(f"_in_{c}", f"_carry_{c}").isNotNull(), 1).otherwise(0) for c in columns]
@@ -87,7 +98,7 @@ def forward_fill(df: DataFrame, columns, keep_chunk: bool = False, count_filled:
             F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).cast(df.schema[c].dataType).alias(c)
             if c in columns
             else F.col(c)
-            for c in df.columns
+            for c in kept
         ],
         *([F.col(CHUNK)] if keep_chunk else []),
         *([sum(gained, F.lit(0)).alias(FILLED)] if count_filled else []),
@@ -104,8 +115,10 @@ def clean(df: DataFrame, spec: DatasetSpec, keep_chunk: bool = False, count_fill
     out of the shuffles, and lets the fill shuffle the readings only once.
     """
     columns = list(columns or spec.columns)
-    keyed = keyed_readings(df.select(*columns, *ORDER))
-    checked = validate(keyed, spec, columns).select(*columns)
+    dealt = with_valid_keys(df.select(*columns, *ORDER)).withColumn(CHUNK, hour_of(TIME)).repartition(STATION, CHUNK)
+    arrivals = Window.partitionBy(STATION, CHUNK, TIME).orderBy(*ORDER)  # the order that the fill needs, so one sort serves both
+    keyed = dealt.withColumn("_place", F.row_number().over(arrivals)).where(F.col("_place") == 1)
+    checked = validate(keyed, spec, columns).select(*columns, CHUNK)
     filled = [c for c in spec.fill_columns if c in columns]
     return forward_fill(checked, filled, keep_chunk=keep_chunk, count_filled=count_filled)
 
