@@ -14,7 +14,6 @@ from aerolog.operators.keys import with_valid_keys
 from aerolog.operators.pairing import with_latest
 from aerolog.operators.spells import hour_number, silences, with_run
 from aerolog.plans.common import raw
-from aerolog.plans.readings import clean_readings
 from aerolog.session import new_work_path
 from aerolog.sources.archive import archive, read_archive
 from aerolog.sources.readers import as_timestamp
@@ -73,9 +72,10 @@ def air_index_by_averaging_period(spark: SparkSession, data_dir: str) -> DataFra
 
 def air_readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned air reading with the newest cleaned weather reading of its station at that moment."""
-    air = clean_readings(spark, AIR, data_dir).select(*KEY, "aqi", *POLLUTANTS)
-    weather = clean_readings(spark, WEATHER, data_dir)
-    return with_latest(air, weather, ["temperature", "humidity", "pressure", "wind_speed"], "weather_timestamp")
+    columns = ["temperature", "humidity", "pressure", "wind_speed"]
+    air = clean(raw(spark, AIR, data_dir), AIR, keep_chunk=True, columns=[*KEY, "aqi", *POLLUTANTS])
+    weather = clean(raw(spark, WEATHER, data_dir), WEATHER, keep_chunk=True, columns=[*KEY, *columns])
+    return with_latest(air, weather, columns, "weather_timestamp")
 
 
 def station_outages(spark: SparkSession, data_dir: str, as_of=STUDY_AS_OF) -> DataFrame:

@@ -8,11 +8,12 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerolog.operators.cleaning import forward_fill, validate
+from aerolog.operators.cleaning import CHUNK, clean, forward_fill, validate
 from aerolog.operators.keys import drop_order, keyed_readings
+from aerolog.operators.pairing import with_latest
 from aerolog.plans import readings
 from aerolog.plans.common import raw
-from aerolog.specs import WEATHER
+from aerolog.specs import KEY, WEATHER
 from tests.frames import assert_same_rows
 from tests.tables import t, weather_rows
 
@@ -122,3 +123,13 @@ def test_clean_does_not_depend_on_file_split(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(split, readings.clean_weather_readings(spark, odd).collect())
+
+
+def test_readings_are_dealt_out_once_by_hour(spark, scratch):
+    weather_rows(scratch, ROWS)
+    cleaned = clean(raw(spark, WEATHER, scratch), WEATHER, keep_chunk=True)
+    both = with_latest(cleaned.select(*KEY, CHUNK, "humidity"), cleaned, ["temperature"], "weather_timestamp")
+    for df in (cleaned, both):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(location_id" in plan and "hashpartitioning(timestamp" not in plan
+    assert cleaned.count() == both.where(F.col("weather_timestamp") == F.col("timestamp")).count()
