@@ -1,17 +1,19 @@
 """Alignment of two tokenizers over the same texts, down to the byte.
 
-The spans that the tokenizers report are coarse: one counts characters, and
-both give the bytes of a split character the same span.  They are refined with
-the bytes that each token stands for.  Where tokens of both sides end together
-a group closes; tokens whose bytes overlap are linked.
+Every token stands for some bytes of its text, so the sizes of the tokens tell
+where each one ends, even inside a character.  Where tokens of both sides end
+together a group closes; tokens whose bytes overlap are linked.  Words that a
+worker has not met yet are encoded and aligned many at a time.
 """
 
 from __future__ import annotations
 
 import functools
+import os
 import re
-from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, chain, groupby, pairwise
+from types import MappingProxyType
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,9 @@ PAIR = 1 << 32
 #: Pairs whose counts every task holds in memory: 16 bytes each.
 MOST_HELD = 1_000_000
 
+#: Characters of text whose new words are encoded together.
+AT_ONCE = 1_000_000
+
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
@@ -41,31 +46,29 @@ class Aligned(NamedTuple):
     links: bytes
 
 
-def byte_ends(spans: Sequence[tuple[int, int]], pieces: Sequence[bytes]) -> list[int]:
-    """Where each token ends, in bytes.
+def align(a: Sequence[Sequence[int]], b: Sequence[Sequence[int]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> list[Aligned]:
+    """Groups and links of many words; the tokens of both sides cover the same bytes of each word.
 
-    A span's end counts unless the next token starts before it or the span is
-    empty: then both share a character, and the token's own bytes decide.
+    The sizes are those of each token id in bytes.
     """
-    ends, at = [], 0
-    for (start, end), (following, _), piece in zip(spans, [*spans[1:], spans[-1][::-1]], pieces):
-        at = end if start < end <= following else at + len(piece)
-        ends.append(at)
-    return ends
-
-
-def align(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> Aligned:
-    """Groups and links of two token sequences that cover the same bytes."""
-    i = j = first = other = 0
-    groups, links = [], []
-    while i < len(a):
-        links.append(a[i] * PAIR + b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[first:i]))}|{','.join(map(str, b[other:j]))}")
-            first, other = i, j
-    return Aligned(len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes())
+    if not a:
+        return []
+    a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+    a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
+    word_ends = a_ends[np.cumsum([len(ids) for ids in a]) - 1]
+    ends = np.union1d(a_ends, b_ends)  # one token of each side covers the bytes between two of them
+    links = (a_ids[np.searchsorted(a_ends, ends)] * PAIR + b_ids[np.searchsorted(b_ends, ends)]).tobytes()
+    link_ends = (8 * np.searchsorted(ends, word_ends, "right")).tolist()
+
+    shared = np.intersect1d(a_ends, b_ends)
+    a_groups, b_groups = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+    a_first, b_first = np.diff(a_groups, prepend=-1) > 0, np.diff(b_groups, prepend=-1) > 0
+    opens_word = np.isin(a_groups, np.searchsorted(shared, word_ends[:-1]) + 1) | (a_groups == 0)
+    signs = np.concatenate([np.where(a_first, np.where(opens_word, "\n", ";"), ","), np.where(b_first, "|", ",")])
+    order = np.argsort(np.concatenate([2 * a_groups, 2 * b_groups + 1]), kind="stable")
+    numbers = map(str, np.concatenate([a_ids, b_ids])[order].tolist())
+    groups = "".join(chain.from_iterable(zip(signs[order].tolist(), numbers)))[1:].split("\n")
+    return [Aligned(len(x), len(y), text, links[start:end]) for x, y, text, start, end in zip(a, b, groups, [0, *link_ends], link_ends)]
 
 
 def reaches_on(piece: str) -> bool:
@@ -73,69 +76,96 @@ def reaches_on(piece: str) -> bool:
     return any(before != "▁" == after or before.isalpha() and after in CLOSING for before, after in pairwise(piece))
 
 
-@functools.cache
-def word_alignments(byte_level: str, sentencepiece_model: str) -> PerWord:
+class WordAlignments(PerWord):
     """Alignment by word, each taken with a space before it; None where the second side doesn't give the text's own bytes."""
-    import sentencepiece
-    from tokenizers import Tokenizer
-
-    first = Tokenizer.from_file(byte_level)
-    first.encode_special_tokens = True  # their strings in a text are ordinary text
-    second = sentencepiece.SentencePieceProcessor(model_file=sentencepiece_model)
-    special = (second.is_control, second.is_unknown, second.is_byte)
-    if any(reaches_on(second.id_to_piece(i)) and not any(kind(i) for kind in special) for i in range(second.get_piece_size())):
-        raise ValueError("the model has pieces that reach over the end of a word")
-    to_byte = {character: byte for byte, character in byte_characters().items()}
-
-    @functools.cache
-    def first_bytes(token: str) -> bytes:
-        return bytes(map(to_byte.__getitem__, token))
-
-    @functools.cache
-    def second_bytes(token: int) -> bytes:
-        piece = second.id_to_piece(token)
-        return bytes([int(piece[3:-1], 16)]) if second.is_byte(token) else piece.replace("▁", " ").encode()
-
-    def whole(word: str) -> Aligned | None:
-        text = f" {word}"
-        a, b = first.encode(text, add_special_tokens=False), second.encode(word, return_type="offset_mapping")
-        a_ids, a_tokens, a_spans = a.ids, a.tokens, a.offsets
-        b_spans = [(start + (n > 0), end + 1) for n, (start, end) in enumerate(b["offsets"])]  # in the word, without its space
-        if word.isascii() and "".join(a_tokens) == f"Ġ{word}" and "".join(b["pieces"]) == f"▁{word}":
-            return align(a_ids, [end for _, end in a_spans], b["ids"], [end for _, end in b_spans])
-        a_pieces, b_pieces = list(map(first_bytes, a_tokens)), list(map(second_bytes, b["ids"]))
-        if not b"".join(a_pieces) == b"".join(b_pieces) == text.encode():
-            return None
-        places = [0, *accumulate(len(c.encode()) for c in text)]  # bytes before each character
-        ends = (byte_ends([(places[s], places[e]) for s, e in spans], pieces) for spans, pieces in ((a_spans, a_pieces), (b_spans, b_pieces)))
-        return align(a_ids, next(ends), b["ids"], next(ends))
-
-    @functools.lru_cache(100_000)
-    def closing(signs: str) -> Aligned | None:
-        found = whole(f"a{signs}")  # "a" is one token on both sides
+
+    def __init__(self, byte_level: str, sentencepiece_model: str):
+        import sentencepiece
+        from tokenizers import Tokenizer
+
+        super().__init__(self.joined, most=300_000)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
+        self.first = Tokenizer.from_file(byte_level)
+        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.second = second = sentencepiece.SentencePieceProcessor(model_file=sentencepiece_model)
+        pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
+        special = (second.is_control, second.is_unknown, second.is_byte)
+        if any(reaches_on(piece) and not any(kind(i) for kind in special) for i, piece in enumerate(pieces)):
+            raise ValueError("the model has pieces that reach over the end of a word")
+        to_byte = {character: byte for byte, character in byte_characters().items()}
+        tokens = self.first.get_vocab(with_added_tokens=False)
+        self.first_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            self.first_bytes[i] = bytes(map(to_byte.__getitem__, token))
+        self.second_bytes = [bytes([int(p[3:-1], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes = [np.array([len(t) for t in side], np.int64) for side in (self.first_bytes, self.second_bytes)]
+        self.closings = PerWord(self.closing, most=100_000)
+
+    def whole(self, words: Sequence[str]) -> Iterator[Aligned | None]:
+        """The alignment of every word, from one call of each tokenizer."""
+        texts = [f" {word}" for word in words]
+        a = [found.ids for found in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        b = self.second.encode(list(words), num_threads=1)
+        first, second = self.first_bytes.__getitem__, self.second_bytes.__getitem__
+        same = [b"".join(map(first, x)) == b"".join(map(second, y)) == text.encode() for x, y, text in zip(a, b, texts)]
+        found = iter(align([x for x, ok in zip(a, same) if ok], [y for y, ok in zip(b, same) if ok], *self.sizes))
+        return (next(found) if ok else None for ok in same)
+
+    def closing(self, signs: str) -> Aligned | None:
+        (found,) = self.whole([f"a{signs}"])  # "a" is one token on both sides
         return found and Aligned(found.a - 1, found.b - 1, found.groups.partition(";")[2], found.links[8:])
 
-    def aligned(word: str) -> Aligned | None:
-        letters = word.rstrip(CLOSING)
-        if letters == word or not letters.isalpha():
-            return whole(word)
-        head, tail = known[letters], closing(word[len(letters) :])
+    def joined(self, word: str, fresh: Mapping[str, Aligned | None] = MappingProxyType({})) -> Aligned | None:
+        """A word from its letters, which may be among the ``fresh`` ones, and the signs that close it."""
+        letters = lettered(word)
+        if letters == word:
+            return next(self.whole([word]))
+        head, tail = fresh[letters] if letters in fresh else self[letters], self.closings[word[len(letters) :]]
         return head and tail and Aligned(head.a + tail.a, head.b + tail.b, f"{head.groups};{tail.groups}", head.links + tail.links)
 
-    known = PerWord(aligned, most=300_000)
-    return known
+    def learn(self, words: Iterable[str]) -> dict[str, Aligned | None]:
+        """The alignments of all ``words``; those not met before are encoded together."""
+        words = set(words)
+        found = {word: self[word] for word in words if word in self or word in self.older}
+        new = words - found.keys()
+        letters = [word for word in set(map(lettered, new)) if word not in self and word not in self.older]
+        fresh = dict(zip(letters, self.whole(letters)))
+        found |= {word: fresh[word] if word in fresh else self.joined(word, fresh) for word in new}
+        for word in new | fresh.keys():
+            self.keep(word, fresh[word] if word in fresh else found[word])
+        return found
+
+
+def lettered(word: str) -> str:
+    """The letters of a word without the signs that close it; the whole word if it holds anything else."""
+    letters = word.rstrip(CLOSING)
+    return letters if letters.isalpha() else word
 
 
-def aligned_text(text: str, known: PerWord) -> tuple:
-    """Token numbers, groups, links, and each linked pair with its number of places, of one text."""
-    words = BETWEEN_WORDS.split(text) if text else []
+@functools.cache
+def word_alignments(byte_level: str, sentencepiece_model: str) -> WordAlignments:
+    """One for each Python worker."""
+    return WordAlignments(byte_level, sentencepiece_model)
+
+
+def aligned_text(words: Sequence[str], known: dict[str, Aligned | None]) -> tuple:
+    """Token numbers, groups, links, and each linked pair with its number of places, of the words of one text."""
     found = list(map(known.__getitem__, words))
     if not found or None in found:
         return 0, 0, 0, 0, "", [], []
     groups = ";".join([word.groups for word in found])
     links = np.frombuffer(b"".join([word.links for word in found]), np.int64)
     pairs, times = np.unique(links, return_counts=True)
-    return sum(w.a for w in found), sum(w.b for w in found), groups.count(";") + 1, len(links), groups, pairs, times.astype(np.int32)
+    return sum([w.a for w in found]), sum([w.b for w in found]), groups.count(";") + 1, len(links), groups, pairs, times.astype(np.int32)
+
+
+def aligned_texts(texts: Sequence[str | None], known: WordAlignments) -> Iterator[tuple]:
+    """:func:`aligned_text` of every text, some at a time."""
+    sizes = accumulate(len(text or "") for text in texts)
+    for _, part in groupby(zip(sizes, texts), lambda placed: placed[0] // AT_ONCE):
+        held = [BETWEEN_WORDS.split(text) if text else [] for _, text in part]
+        found = known.learn(chain.from_iterable(held))
+        yield from (aligned_text(words, found) for words in held)
 
 
 def alignments(docs: DataFrame, byte_level: str, sentencepiece_model: str) -> DataFrame:
@@ -154,7 +184,7 @@ def alignments(docs: DataFrame, byte_level: str, sentencepiece_model: str) -> Da
     def work(texts: pd.Series) -> pd.DataFrame:
         known = word_alignments(byte_level, sentencepiece_model)
         names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
-        return pd.DataFrame([aligned_text(text or "", known) for text in texts], columns=names)
+        return pd.DataFrame(list(aligned_texts(texts, known)), columns=names)
 
     return docs.select("doc_id", work("text").alias("_found")).select("doc_id", "_found.*")
 

@@ -30,12 +30,15 @@ class PerWord(dict):
 
     def __missing__(self, word):
         found = self.older[word] if word in self.older else self.work(word)
+        self.keep(word, found)
+        return found
+
+    def keep(self, word, found) -> None:
         if len(word) <= self.longest:
             if len(self) >= self.most // 2:
                 self.older = dict(self)
                 self.clear()
             self[word] = found
-        return found
 
 
 def byte_characters() -> dict[int, str]:

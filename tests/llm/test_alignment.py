@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from aerolog.llm.alignment import aligned_documents, alignments, with_pair_counts
+from aerolog.llm.alignment import WordAlignments, aligned_documents, aligned_texts, alignments, with_pair_counts
 from aerolog.llm.common import stage
 from aerolog.llm.words import byte_characters, tokenizer_file
 from tests.llm.frames import ODD_TEXTS, documents, prose
@@ -73,6 +73,17 @@ def test_alignment_equals_comparing_all_bytes(spark, sides, most_held):
         assert (r.count_sum, r.n_best) == sums[r.doc_id]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    calls = []
+    whole = WordAlignments.whole
+    monkeypatch.setattr(WordAlignments, "whole", lambda self, words: calls.append(len(words)) or whole(self, words))
+    texts = [prose(i, 300) for i in range(20)]
+    known = WordAlignments(*map(tokenizer_file, FILES))
+    together = [found[:5] for found in aligned_texts(texts, known)]
+    assert len(calls) < 10 < max(calls)
+    assert together == [next(aligned_texts([text], WordAlignments(*map(tokenizer_file, FILES))))[:5] for text in texts[:3]] + together[3:]
+
+
 def test_empty_tables(spark):
     assert with_pair_counts(stage(alignments(documents(spark, []), *map(tokenizer_file, FILES)), "test")).collect() == []
 
