@@ -1,4 +1,4 @@
-"""Main text of web pages: marked-up articles, and page differencing where nothing marks the article."""
+"""Main text of web pages, by their markup and by page differencing: what pages of a site share belongs to the site."""
 
 from __future__ import annotations
 
@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm.common import global_positions, stage, table
+from aerolog.llm.common import global_positions, small_enough, stage, table
 
 #: A comment or declaration, or a tag with its name and attributes.  What a cut-off page leaves open runs to its end.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<(?:/|[a-zA-Z])[^>]*(?:>|\Z)|</?\Z""", re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Different pages a host needs before a line that all of them share counts as the site's, even inside marked articles.
+SITE_PAGES = 10
 # HTML elements by what they do to text.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -146,25 +148,67 @@ def shared_lines(lines: Sequence[str], others: Sequence[str]) -> set[int]:
     return found
 
 
-def without_shared_lines(lines: Sequence[str], neighbours: Sequence[tuple[str, Sequence[str]]], path: str) -> list[str]:
-    """The lines that the page does not share, in order, with the neighbour whose path is nearest."""
+def divided_lines(lines: Sequence, neighbours: Sequence[tuple[str, Sequence]], path: str) -> tuple[list, list]:
+    """The page's own lines, and those it shares, in order, with the neighbour whose path is nearest."""
     if not neighbours:
-        return list(lines)
+        return list(lines), []
     _, other = max(neighbours, key=lambda n: len(commonprefix([n[0], path])))
     shared = shared_lines(lines, other)
-    return [line for i, line in enumerate(lines) if i not in shared]
+    return [line for i, line in enumerate(lines) if i not in shared], [lines[i] for i in sorted(shared)]
+
+
+def compared_pages(pages: DataFrame, part: str, name: str) -> DataFrame:
+    """Compare every different page of a host (``host``, ``path``, ``lines``, ``digest``) with the one whose path is nearest.
+
+    Returns ``host``, ``digest`` and ``lines``: the page's ``own`` or its
+    ``shared`` ones, as ``part`` says.
+    """
+    kind = pages.schema["lines"].dataType
+    distinct = pages.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.lit(1).alias("_one"))
+    placed = stage(global_positions(distinct, ["host", "path", "digest"], "_one", f"{name}-pages").drop("before", "total"), f"placed-{name}")
+
+    def beside(step: int, name: str) -> DataFrame:
+        return placed.select((F.col("index") - step).alias("index"), "host", F.struct("path", "lines").alias(name))
+
+    compared = placed.join(beside(-1, "previous"), ["index", "host"], "left").join(beside(1, "next"), ["index", "host"], "left")
+
+    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.select(["path", "lines", "previous", "next"]).to_pylist():
+                neighbours = [(n["path"], n["lines"]) for n in (row["previous"], row["next"]) if n]
+                own, shared = divided_lines(row["lines"], neighbours, row["path"])
+                found.append(own if part == "own" else shared)
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), pa.array(found, batch.schema.field("lines").type)], ["host", "digest", "lines"])
+
+    wanted = compared.select("host", "digest", "path", "lines", "previous", "next")
+    return stage(wanted.mapInArrow(difference, f"host string, digest binary, lines {kind.simpleString()}"), f"{part}-lines")
+
+
+def site_lines(articles: DataFrame) -> DataFrame:
+    """Hashes of the lines that all different articles of a host share with their neighbours: ``host``, ``site``.
+
+    Articles may well have a line in common.  One that stands in each of
+    ``SITE_PAGES`` or more, in the same order, is the site's.
+    """
+    shared = compared_pages(articles, "shared", "articles")
+    hosts = shared.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= SITE_PAGES)
+    lines = shared.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
+    return stage(lines.join(hosts, ["host", "pages"]).groupBy("host").agg(F.collect_list("line").alias("site")), "site-lines")  # no more than a page has
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """The article of every page (``page_id``, ``url``, ``html``), one line for each block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments go by their elements and class names.  Where the page marks its
-    article, the text is what that holds.  Elsewhere the page is compared with
-    a different page of the same host whose URL path is nearest: text lines that
-    both have in the same order belong to the site, not to the page, and are
-    deleted.  Pages of a host with the same lines are compared once, at the first
-    of their paths, and all get the result.
+    and comments go by their elements and class names; where the page marks its
+    article, so does all that is outside it.  Then the page is compared with a
+    different page of the same host whose URL path is nearest.  Where no article
+    is marked, text lines that both have in the same order belong to the site,
+    not to the page, and are deleted.  Marked articles lose only lines that all
+    articles of the host share, see :func:`site_lines`.  Pages of a host with
+    the same lines are compared once, at the first of their paths, and all get
+    the result.
 
     Returns ``page_id``, ``url``, ``text`` (empty if there is none) and
     ``n_chars`` for every row.  A null page has no text; pages without a URL
@@ -184,27 +228,18 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
     host, path = F.lower(F.substring_index(address, "/", 1)), F.regexp_extract(address, "/.*", 0)
-    digest = F.sha2(F.to_json(F.struct("lines")), 256)
-    open_pages = parsed.filter("text is null").select("page_id", "url", "lines", host.alias("host"), path.alias("path"), digest.alias("digest"))
-    distinct = open_pages.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.lit(1).alias("_one"))
-    placed = stage(global_positions(distinct, ["host", "path", "digest"], "_one", "open-pages").drop("before", "total"), "placed-pages")
-
-    def beside(step: int, name: str) -> DataFrame:
-        return placed.select((F.col("index") - step).alias("index"), "host", F.struct("path", "lines").alias(name))
+    placed = parsed.withColumns({"host": host, "path": path})
+    digest = F.unhex(F.sha2(F.to_json(F.struct("lines")), 256)).alias("digest")
 
-    compared = placed.join(beside(-1, "previous"), ["index", "host"], "left").join(beside(1, "next"), ["index", "host"], "left")
+    open_pages = placed.filter("text is null").select("page_id", "url", "host", "path", "lines", digest)
+    own = compared_pages(open_pages, "own", "open").select("host", "digest", F.array_join("lines", "\n").alias("text"))
 
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for row in batch.select(["path", "lines", "previous", "next"]).to_pylist():
-                neighbours = [(n["path"], n["lines"]) for n in (row["previous"], row["next"]) if n]
-                texts.append("\n".join(without_shared_lines(row["lines"], neighbours, row["path"])))
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), pa.array(texts, pa.string())], ["host", "digest", "text"])
+    articles, text_lines = placed.filter("text is not null"), F.split("text", "\n")
+    hashed = articles.where("text <> ''").select("host", "path", F.transform(text_lines, lambda line: F.xxhash64(line)).alias("lines"))
+    site = site_lines(hashed.select("*", digest))
+    kept = F.array_join(F.filter(text_lines, lambda line: ~F.array_contains("site", F.xxhash64(line))), "\n")
+    texts = articles.join(small_enough(site), "host", "left").select("page_id", "url", F.when(F.col("site").isNull(), F.col("text")).otherwise(kept).alias("text"))
 
-    wanted = compared.select("host", "digest", "path", "lines", "previous", "next")
-    own = stage(wanted.mapInArrow(difference, "host string, digest string, text string"), "own-lines")
-    texts = parsed.filter("text is not null").select("page_id", "url", "text")
     texts = texts.unionByName(open_pages.join(own, ["host", "digest"]).select("page_id", "url", "text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 

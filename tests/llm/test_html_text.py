@@ -88,3 +88,13 @@ def test_unmarked_pages_lose_the_lines_of_their_site(spark):
     assert texts[3] == "Welcome\nalone\nAll rights kept" and texts[4] == texts[5] == "Welcome\ncopy\nAll rights kept"
     assert texts[7].startswith("Title & more\nFirst line")
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_marked_articles_lose_lines_that_all_articles_of_the_site_share(spark):
+    page = "<body><nav>Menu</nav><article><p>Share this story</p><p>{}</p><p>{}</p></article></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(f"story {i}", "a common line" if i else "the end")) for i in range(12)]
+    rows += [(20 + i, f"http://b.org/{i}", page.format(f"story {i}", "a common line")) for i in range(3)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "story 0\nthe end"
+    assert all(found[i] == f"story {i}\na common line" for i in range(1, 12))
+    assert all(found[20 + i] == f"Share this story\nstory {i}\na common line" for i in range(3))  # too few to tell
