@@ -14,7 +14,6 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, chain, groupby, pairwise
 from types import MappingProxyType
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,13 +36,9 @@ AT_ONCE = 1_000_000
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-class Aligned(NamedTuple):
-    """Alignment of one word: token numbers, groups as text, and the linked pairs as packed 64-bit numbers."""
-
-    a: int
-    b: int
-    groups: str
-    links: bytes
+#: Alignment of one word: token numbers of both sides, groups as text, and the linked pairs as packed 64-bit numbers.
+#: A plain tuple of plain values, so the garbage collector need not go through the many that a worker keeps.
+Aligned = tuple[int, int, str, bytes]
 
 
 def align(a: Sequence[Sequence[int]], b: Sequence[Sequence[int]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> list[Aligned]:
@@ -55,12 +50,14 @@ def align(a: Sequence[Sequence[int]], b: Sequence[Sequence[int]], a_sizes: np.nd
         return []
     a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
     a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
-    word_ends = a_ends[np.cumsum([len(ids) for ids in a]) - 1]
-    ends = np.union1d(a_ends, b_ends)  # one token of each side covers the bytes between two of them
+    a_numbers, b_numbers = list(map(len, a)), list(map(len, b))
+    word_ends = a_ends[np.cumsum(a_numbers) - 1]
+    merged = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")  # both are in order already
+    again = np.diff(merged, prepend=-1) == 0
+    ends, shared = merged[~again], merged[again]  # one token of each side covers the bytes between two ends
     links = (a_ids[np.searchsorted(a_ends, ends)] * PAIR + b_ids[np.searchsorted(b_ends, ends)]).tobytes()
     link_ends = (8 * np.searchsorted(ends, word_ends, "right")).tolist()
 
-    shared = np.intersect1d(a_ends, b_ends)
     a_groups, b_groups = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
     a_first, b_first = np.diff(a_groups, prepend=-1) > 0, np.diff(b_groups, prepend=-1) > 0
     opens_word = np.isin(a_groups, np.searchsorted(shared, word_ends[:-1]) + 1) | (a_groups == 0)
@@ -68,7 +65,7 @@ def align(a: Sequence[Sequence[int]], b: Sequence[Sequence[int]], a_sizes: np.nd
     order = np.argsort(np.concatenate([2 * a_groups, 2 * b_groups + 1]), kind="stable")
     numbers = map(str, np.concatenate([a_ids, b_ids])[order].tolist())
     groups = "".join(chain.from_iterable(zip(signs[order].tolist(), numbers)))[1:].split("\n")
-    return [Aligned(len(x), len(y), text, links[start:end]) for x, y, text, start, end in zip(a, b, groups, [0, *link_ends], link_ends)]
+    return list(zip(a_numbers, b_numbers, groups, map(links.__getitem__, map(slice, [0, *link_ends], link_ends))))
 
 
 def reaches_on(piece: str) -> bool:
@@ -113,7 +110,7 @@ class WordAlignments(PerWord):
 
     def closing(self, signs: str) -> Aligned | None:
         (found,) = self.whole([f"a{signs}"])  # "a" is one token on both sides
-        return found and Aligned(found.a - 1, found.b - 1, found.groups.partition(";")[2], found.links[8:])
+        return found and (found[0] - 1, found[1] - 1, found[2].partition(";")[2], found[3][8:])
 
     def joined(self, word: str, fresh: Mapping[str, Aligned | None] = MappingProxyType({})) -> Aligned | None:
         """A word from its letters, which may be among the ``fresh`` ones, and the signs that close it."""
@@ -121,7 +118,7 @@ class WordAlignments(PerWord):
         if letters == word:
             return next(self.whole([word]))
         head, tail = fresh[letters] if letters in fresh else self[letters], self.closings[word[len(letters) :]]
-        return head and tail and Aligned(head.a + tail.a, head.b + tail.b, f"{head.groups};{tail.groups}", head.links + tail.links)
+        return head and tail and (head[0] + tail[0], head[1] + tail[1], f"{head[2]};{tail[2]}", head[3] + tail[3])
 
     def learn(self, words: Iterable[str]) -> dict[str, Aligned | None]:
         """The alignments of all ``words``; those not met before are encoded together."""
@@ -153,10 +150,10 @@ def aligned_text(words: Sequence[str], known: dict[str, Aligned | None]) -> tupl
     found = list(map(known.__getitem__, words))
     if not found or None in found:
         return 0, 0, 0, 0, "", [], []
-    groups = ";".join([word.groups for word in found])
-    links = np.frombuffer(b"".join([word.links for word in found]), np.int64)
+    a, b, groups, links = zip(*found)
+    groups, links = ";".join(groups), np.frombuffer(b"".join(links), np.int64)
     pairs, times = np.unique(links, return_counts=True)
-    return sum([w.a for w in found]), sum([w.b for w in found]), groups.count(";") + 1, len(links), groups, pairs, times.astype(np.int32)
+    return sum(a), sum(b), groups.count(";") + 1, len(links), groups, pairs, times.astype(np.int32)
 
 
 def aligned_texts(texts: Sequence[str | None], known: WordAlignments) -> Iterator[tuple]:

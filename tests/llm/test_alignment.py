@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections import Counter, defaultdict
 
@@ -84,6 +85,13 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert together == [next(aligned_texts([text], WordAlignments(*map(tokenizer_file, FILES))))[:5] for text in texts[:3]] + together[3:]
 
 
+def test_kept_words_cost_the_garbage_collector_nothing():
+    known = WordAlignments(*map(tokenizer_file, FILES))
+    list(aligned_texts([prose(i, 300) for i in range(5)], known))
+    gc.collect()
+    assert known and not any(map(gc.is_tracked, known.values()))
+
+
 def test_empty_tables(spark):
     assert with_pair_counts(stage(alignments(documents(spark, []), *map(tokenizer_file, FILES)), "test")).collect() == []
 
