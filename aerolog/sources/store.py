@@ -20,17 +20,21 @@ gives the same three tables as one load.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolog.operators.keys import ORDER, arrival_order
+from aerolog.operators.keys import ORDER, arrival_order, place_among_copies
 from aerolog.sources.readers import as_timestamp, time_range
-from aerolog.sources.writers import path_exists, prune_to, stage, touched_partitions, with_day
+from aerolog.sources.writers import newest_first, path_exists, prune_to, stage, touched_partitions, with_day
 from aerolog.specs import KEY, STATION, TIME, DatasetSpec
 
 DAY = "day"
 FEED = "_feed"
+_DAY, _APART = "_day", "_apart"
 
 MISSING_TIME = "missing timestamp"
 MISSING_STATION = "missing station"
@@ -88,22 +92,28 @@ def _rule_reasons(df: DataFrame, spec: DatasetSpec, first_day) -> list:
     return reasons
 
 
-def _with_reasons(df: DataFrame, spec: DatasetSpec, first_day=None) -> tuple[DataFrame, DataFrame]:
-    """``df`` with the rules each row breaks, and the first place of every valid key that comes more than once.
+def _with_reasons(df: DataFrame, spec: DatasetSpec, first_day=None) -> DataFrame:
+    """``df`` with the ``reasons`` of the rules each row breaks, its ``_day``, and ``_apart``: null for valid rows only.
 
-    Only keys and places are aggregated, with a partial step before the
-    shuffle.  The repeated keys are usually few, so adaptive execution can
-    broadcast them once measured, and a hot key never meets all its copies in one task.
+    Most rows break no rule, so the list is only put together where one does.
     """
-    checked = df.withColumn("reasons", F.filter(F.array(*_rule_reasons(df, spec, first_day)), lambda r: r.isNotNull()))
-    firsts = checked.where(F.size("reasons") == 0).groupBy(*KEY).agg(F.min(arrival_order()).alias("_first"), F.count(F.lit(1)).alias("_copies"))
-    return checked, firsts.where(F.col("_copies") > 1).select(*KEY, "_first")
+    found = _rule_reasons(df, spec, first_day)
+    broken = reduce(or_, [r.isNotNull() for r in found])
+    reasons = F.when(broken, F.filter(F.array(*found), lambda r: r.isNotNull())).otherwise(F.array().cast("array<string>"))
+    return df.withColumns({"reasons": reasons, _DAY: F.to_date(TIME), _APART: F.when(broken, F.col(ORDER[1]))})
+
 
+def _dealt(checked: DataFrame) -> DataFrame:
+    """Rows range-clustered by day and station, as the store keeps them; all copies of a valid key stay together."""
+    return checked.repartitionByRange(_DAY, STATION, _APART)
 
-def _reject_repeats(df: DataFrame, first: Column) -> DataFrame:
-    """Add the reason for valid rows that are not at the ``first`` place of their key."""
-    repeats = (F.size("reasons") == 0) & first.isNotNull() & (arrival_order() != first)
-    return df.withColumn("reasons", F.when(repeats, F.array(F.lit(REPEATED_KEY))).otherwise(F.col("reasons")))
+
+def _reject_repeats(checked: DataFrame, first: Column | None = None) -> DataFrame:
+    """Add the reason for valid rows that are not the first of their key, or not at the ``first`` place where that is known."""
+    placed = checked.withColumn("_place", place_among_copies(_DAY, _APART))
+    later = F.col("_place") > 1
+    repeats = F.col(_APART).isNull() & (later if first is None else F.coalesce(arrival_order() != first, later))
+    return placed.withColumn("reasons", F.when(repeats, F.array(F.lit(REPEATED_KEY))).otherwise(F.col("reasons")))
 
 
 def conform(df: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +123,7 @@ def conform(df: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
     the first valid row in table order.  ``rejected`` holds every other row
     unchanged plus ``reasons``, a non-empty array with one entry per broken rule.
     """
-    checked, repeated = _with_reasons(df, spec)
-    judged = _reject_repeats(checked.join(repeated, list(KEY), "left"), F.col("_first")).select(*df.columns, "reasons")
+    judged = _reject_repeats(_with_reasons(df, spec)).select(*df.columns, "reasons")
     return judged.where(F.size("reasons") == 0).drop("reasons"), judged.where(F.size("reasons") > 0)
 
 
@@ -126,9 +135,7 @@ def quarantine(df: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def _clustered(df: DataFrame) -> DataFrame:
     """Range-cluster by (day, station) and sort each file newest first."""
-    return df.repartitionByRange(F.col(DAY), F.col(STATION)).sortWithinPartitions(
-        F.col(DAY), F.col(STATION), F.col(TIME).desc()
-    )
+    return newest_first(df.repartitionByRange(F.col(DAY), F.col(STATION)), [DAY])
 
 
 def _stored(spark: SparkSession, spec: DatasetSpec, store: str) -> DataFrame:
@@ -179,19 +186,21 @@ def _outcomes(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str,
     """Every row with its ``reasons``, its ``outcome`` and ``_known`` (already recorded by an earlier load), staged.
 
     What earlier loads recorded is read for the batch's day partitions only.
+    The rows of a store's first load are staged in the order of the store, so
+    that one shuffle serves both the search for repeated keys and the store.
     """
     exists = path_exists(spark, store)
-    checked, repeated = _with_reasons(df, spec, first_day_kept(spark, store) if exists else None)
-    rows = checked.join(repeated, list(KEY), "left")
-    owner, held = F.lit(None).cast("string"), F.lit(False)
-    first = F.col("_first")
-    if exists:
+    rows = _with_reasons(df, spec, first_day_kept(spark, store) if exists else None)
+    owner, held, first = F.lit(None).cast("string"), F.lit(False), None
+    if not exists:
+        rows = _dealt(rows)
+    else:
         # The batch's days come from a light scan of its timestamps.
         days = touched_partitions(df.where(F.col(TIME).isNotNull()).select(F.to_date(F.col(TIME)).alias(DAY)), [DAY])
         stored = prune_to(_stored(spark, spec, store), [DAY], days)
         rows = rows.join(stored.select(*KEY, F.col(FEED).alias("_owner"), arrival_order().alias("_origin"), F.lit(True).alias("_held")), list(KEY), "left")
         owner, held = F.col("_owner"), F.col("_held").isNotNull()
-        first = F.coalesce(F.when(owner == feed, F.col("_origin")), first)
+        first = F.when(owner == feed, F.col("_origin"))
         if path_exists(spark, skipped_path(store)):
             skipped = prune_to(spark.read.schema(store_schema(spec)).parquet(skipped_path(store)), [DAY], days).where(F.col(FEED) == feed)
             rows = rows.join(skipped.select(*KEY, arrival_order().alias("_passed")), list(KEY), "left")
@@ -219,10 +228,14 @@ def _write_load(spark: SparkSession, judged: DataFrame, spec: DatasetSpec, store
         known = spark.read.schema(T.StructType([*spec.schema.fields, *_REASONS, *_PLACE])).parquet(beside).select(*place)
         rejected = rejected.join(known, place, "left_anti").select(*rejected.columns)
     rejected.write.mode("append").parquet(beside)
-    if path_exists(spark, store):
+    exists = path_exists(spark, store)
+    if exists:
         _clustered(new.where(F.col("outcome") == SKIPPED).select(*columns, DAY)).write.mode("append").partitionBy(DAY).parquet(skipped_path(store))
     fresh = new.where(F.col("outcome") == ADDED) if added is None else added.withColumn(FEED, F.lit(feed))
-    _clustered(fresh.select(*columns, DAY)).write.mode("append").option("compression", "snappy").partitionBy(DAY).parquet(store)
+    fresh = fresh.select(*columns, DAY)
+    # A first load is staged by day and station already.
+    fresh = _clustered(fresh) if exists or added is not None else newest_first(fresh, [DAY])
+    fresh.write.mode("append").option("compression", "snappy").partitionBy(DAY).parquet(store)
 
 
 def load_outcomes(spark: SparkSession, df: DataFrame, spec: DatasetSpec, store: str, feed: str | None = None) -> DataFrame:
@@ -269,10 +282,9 @@ def compact(spark: SparkSession, spec: DatasetSpec, store: str, as_of, older_tha
     days = touched_partitions(old.where(~F.col("_metadata.file_name").endswith(".zstd.parquet")), [DAY])
     if not days:
         return
-    # A plain copy in the work folder: the store cannot be read while its partitions are replaced.
-    staged = stage(prune_to(old, [DAY], days), spark, "compact", store_schema(spec))
+    # The new files are written beside the old ones, which are replaced only once all have been read.
     (
-        _clustered(staged)
+        _clustered(prune_to(old, [DAY], days))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")

@@ -151,3 +151,32 @@ def test_load_keeps_its_rejects_once(spark, scratch, sf0001):
         rejected = spark.read.parquet(quarantine_path(f"{scratch}/store"))
         assert read_store(spark, AIR, f"{scratch}/store").count() + rejected.count() == total
         assert rejected.filter("size(reasons) = 0").count() == 0
+
+
+def _shuffles(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange" in line and "Reused" not in line for line in plan.splitlines())
+
+
+def test_judging_shuffles_the_readings_once(spark, scratch):
+    folder = os.path.join(scratch, "d")
+    weather_rows(folder, ROWS)
+    assert [_shuffles(df) for df in conform(raw(spark, WEATHER, folder), WEATHER)] == [1, 1]
+
+
+def test_loading_and_compaction_write_no_second_copy(spark, scratch, monkeypatch):
+    """A first load is staged once, ordered by day and station; compaction stages nothing."""
+    from aerolog.sources import store as module
+
+    staged, clustered = [], []
+    stage, cluster = module.stage, module._clustered
+    monkeypatch.setattr(module, "stage", lambda df, spark, name, *schema: staged.append(name) or stage(df, spark, name, *schema))
+    monkeypatch.setattr(module, "_clustered", lambda df: clustered.append(1) or cluster(df))
+    folder, store = os.path.join(scratch, "d"), os.path.join(scratch, "store")
+    weather_rows(folder, ROWS)
+    load_readings(spark, raw(spark, WEATHER, folder), WEATHER, store)
+    assert (staged, clustered) == (["load-weather"], [])
+    before = read_store(spark, WEATHER, store).collect()
+    compact(spark, WEATHER, store, "2024-04-01")
+    assert (staged, clustered) == (["load-weather"], [1])
+    assert_same_rows(read_store(spark, WEATHER, store).collect(), before)
